@@ -61,7 +61,14 @@ def paths_from_rows(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def path_rows(spark: SparkSession, tables: str, metapath: str = "CbGpPWpGaD", hops: int = 4) -> DataFrame:
-    """Paths of one metapath projected back to wide alternating rows."""
+    """Paths of one metapath as wide alternating rows, every node and type column copied in order."""
+    paths = TableFolder(spark, tables).matched_paths.where(F.col("metapath") == metapath)
+    cols = [c for i in range(hops) for c in (f"n{i}", f"r{i}")] + [f"n{hops}"]
+    return paths.select(*cols)
+
+
+def list_path_rows(spark: SparkSession, tables: str, metapath: str = "CbGpPWpGaD", hops: int = 4) -> DataFrame:
+    """Paths of one metapath turned into lists and projected back to wide rows."""
     paths = paths_from_rows_op(TableFolder(spark, tables).matched_paths).where(F.col("metapath") == metapath)
     return path_rows_op(paths, hops)
 

@@ -368,3 +368,7 @@ FROM (SELECT m.metapath_id, m.elements,
                   WHEN bad_fit THEN 'mismatch' END AS reason
       FROM metapath_catalog m LEFT JOIN chk USING (metapath_id)) c
 """
+DAILY_EDGE_COUNTS_SQL = (
+    "WITH " + GRAPH_CTES + "SELECT CAST(timezone('UTC', recorded_at) AS DATE) AS day, rel, count(*) AS rows, "
+    "count(DISTINCT source) AS distinct_sources FROM edges GROUP BY 1, 2"
+)
