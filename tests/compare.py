@@ -14,6 +14,7 @@ TABLES = (
 
 
 def data_dir(sf: str) -> str:
+    """A test table folder below TEST_DATA_DIR."""
     return os.path.join(os.environ["TEST_DATA_DIR"], sf)
 
 

@@ -42,27 +42,30 @@ def _check_mode(mode: str) -> None:
         raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
 
 
-def link_table(graph: Graph) -> DataFrame:
-    """Collapsed, degree-annotated arcs.
+def collapsed_arcs(edges: DataFrame) -> DataFrame:
+    """One row per (src_key, rel, dst_key) direction with ``rows``, the edge rows joining the pair.
 
-    Columns: src_key, rel, dst_key, src_kind, dst_kind, rows (edge rows joining the pair; a loop's
-    rows once), src_deg_once, src_deg_twice, dst_deg_once, dst_deg_twice.
+    Each row is mirrored (a self-loop once) and counted with partial aggregation, shuffled on the
+    full triple, so a hub's links spread over all tasks.
     """
     fwd = F.struct(F.col("src_key").alias("a"), F.col("dst_key").alias("b"))
     rev = F.struct(F.col("dst_key").alias("a"), F.col("src_key").alias("b"))
     one_way = F.when(F.col("src_key") == F.col("dst_key"), F.array(fwd)).otherwise(F.array(fwd, rev))
-    links = (
-        graph.edges.select("rel", F.inline(one_way))
+    return (
+        edges.select("rel", F.inline(one_way))
         .groupBy(F.col("a").alias("src_key"), "rel", F.col("b").alias("dst_key"))
         .agg(F.count(F.lit(1)).alias("rows"))
     )
+
+
+def annotate_links(links: DataFrame, vertices: DataFrame) -> DataFrame:
+    """Attach both ends' kinds and typed degrees (``once`` and ``twice``) to collapsed arcs."""
     loop_rows = F.when(F.col("src_key") == F.col("dst_key"), F.col("rows")).otherwise(F.lit(0))
     degrees = links.groupBy(F.col("src_key").alias("key"), "rel").agg(
         F.sum("rows").alias("deg_once"), F.sum(loop_rows).alias("loops")
     )
-    ends = degrees.join(graph.vertices.select("key", "kind"), "key", "left").select(
-        "key", "rel", "kind",
-        F.col("deg_once"), (F.col("deg_once") + F.col("loops")).alias("deg_twice"),
+    ends = degrees.join(vertices.select("key", "kind"), "key", "left").select(
+        "key", "rel", "kind", F.col("deg_once"), (F.col("deg_once") + F.col("loops")).alias("deg_twice"),
     )
 
     def side(prefix: str) -> DataFrame:
@@ -79,6 +82,16 @@ def link_table(graph: Graph) -> DataFrame:
     )
 
 
+def link_table(graph: Graph) -> DataFrame:
+    """Collapsed, degree-annotated arcs.
+
+    Columns: src_key, rel, dst_key, src_kind, dst_kind, rows (edge rows joining the pair; a loop's
+    rows once), src_deg_once, src_deg_twice, dst_deg_once, dst_deg_twice. Stored jobs write
+    ``collapsed_arcs`` first, so the aggregation is not repeated for the degree joins.
+    """
+    return annotate_links(collapsed_arcs(graph.edges), graph.vertices)
+
+
 def _multiplicity(mode: str) -> Column:
     if mode == "walk":
         return F.col("rows") * F.when(F.col("src_key") == F.col("dst_key"), F.lit(2)).otherwise(F.lit(1))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from weft.operators.graph import Graph, anchor_nodes
 from weft.operators.metapaths import reference_metapaths
-from weft.operators.traverse import link_table
+from weft.operators.traverse import annotate_links, collapsed_arcs
 from weft.metapath import Metapath
 from weft.session import Stager, new_folder, write_table
 from weft.sources.tables import TableFolder
@@ -30,7 +30,7 @@ _STORED: dict[tuple[str, str, str], StoredGraph] = {}
 
 @dataclass(frozen=True)
 class StoredGraph:
-    """A graph whose vertex, edge and link tables have been written and read back."""
+    """A graph whose vertex and link tables have been written and read back; ``edges`` stays lazy."""
 
     folder: str
     vertices: DataFrame
@@ -46,11 +46,15 @@ class StoredGraph:
 
 
 def store_graph(graph: Graph, folder: str) -> StoredGraph:
-    """Write the vertex table, the edge rows and the link table of ``graph`` below ``folder``."""
+    """Write the vertex table and the link table of ``graph`` below ``folder``.
+
+    The collapsed arcs are written before their degrees are joined on, so the one aggregation over
+    all edge rows runs once; the link table is partitioned by type for the hops.
+    """
     vertices = write_table(graph.vertices, f"{folder}/vertices")
-    edges = write_table(graph.edges, f"{folder}/edges", partition_by="rel")
-    links = write_table(link_table(Graph(vertices, edges)), f"{folder}/links", partition_by="rel")
-    return StoredGraph(folder, vertices, edges, links)
+    arcs = write_table(collapsed_arcs(graph.edges), f"{folder}/arcs")
+    links = write_table(annotate_links(arcs, vertices), f"{folder}/links", partition_by="rel")
+    return StoredGraph(folder, vertices, graph.edges, links)
 
 
 def stored_graph(spark: SparkSession, tables: str, source: str = "files") -> StoredGraph:

@@ -33,8 +33,9 @@ SCORE_COLUMNS = ("source", "target", "path_count", "dwpc")
 SWEEP_WS = (0.0, 0.2, 0.4, 0.6, 1.0)
 
 
-def _anchors(spark: SparkSession, g: StoredGraph, names, stage: Stager, kind: str = ANCHOR_KIND) -> DataFrame:
-    return stage(g.anchors(kind, names).select("key"))
+def _anchors(spark: SparkSession, g: StoredGraph, names, stage: Stager | None, kind: str = ANCHOR_KIND) -> DataFrame:
+    anchors = g.anchors(kind, names).select("key")
+    return stage(anchors) if stage is not None else anchors
 
 
 def score_metapaths(
@@ -44,12 +45,14 @@ def score_metapaths(
     mode: str,
     w: float = DEFAULT_W,
     names: Sequence[str] | None = ANCHOR_NAMES,
+    stage: Stager | None = None,
 ) -> DataFrame:
-    """Union of the scores of several metapaths, tagged by metapath id.
+    """Union of the scores of several metapaths, tagged by metapath id, as one plan.
 
-    Metapaths with different first kinds get anchors of their own first kind.
+    One plan lets Spark reuse the shuffled link tables that several metapaths share (all that
+    start with a CbG hop, for instance). Metapaths with different first kinds get anchors of their
+    own kind. ``stage`` writes every frontier and cuts the plan into one job per hop instead.
     """
-    stage = Stager(spark)
     anchors: dict[str, DataFrame] = {}
     parts = []
     for mid, mp in metapaths.items():
@@ -66,10 +69,9 @@ def score_metapaths(
 
 
 def score_one(spark: SparkSession, tables: str, metapath: Metapath, mode: str = "trail", w: float = DEFAULT_W,
-              names: Sequence[str] | None = ANCHOR_NAMES) -> DataFrame:
+              names: Sequence[str] | None = ANCHOR_NAMES, stage: Stager | None = None) -> DataFrame:
     """Scores of one metapath from the anchors: source, target, path_count, dwpc."""
     g = stored_graph(spark, tables)
-    stage = Stager(spark)
     return dwpc_op(g.links, _anchors(spark, g, names, stage, metapath.kinds[0]), metapath, w, mode, stage)
 
 
@@ -253,8 +255,7 @@ def dwpc_w_sweep(spark: SparkSession, tables: str, metapath: str = "CbGaD", ws:
     """One traversal that carries a score per damping exponent, unpivoted to one row per w."""
     g = stored_graph(spark, tables)
     mp = _standard(metapath) if metapath in STANDARD_METAPATHS else resolve_metapath(spark, tables, metapath)
-    stage = Stager(spark)
-    out = dwpc_frontier(g.links, _anchors(spark, g, ANCHOR_NAMES, stage, mp.kinds[0]), mp, "trail", tuple(ws), stage)
+    out = dwpc_frontier(g.links, _anchors(spark, g, ANCHOR_NAMES, None, mp.kinds[0]), mp, "trail", tuple(ws))
     per_w = F.array(*[F.struct(F.lit(float(w)).alias("w"), F.col(f"dwpc_{i}").alias("dwpc")) for i, w in enumerate(ws)])
     return out.select("source", "target", "path_count", F.inline(per_w)).select(
         "w", "source", "target", "path_count", "dwpc"
