@@ -137,3 +137,35 @@ def test_partitioning_does_not_change_results(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert {(s, t, c, round(d, 9)) for s, t, c, d in a} == {(s, t, c, round(d, 9)) for s, t, c, d in b}
+
+
+def test_sampling_at_rate_one_is_exact(spark):
+    from weft.operators.traverse import LinkSample
+    from weft.plans.scoring import estimate_dwpc
+
+    g = stored_graph(spark, data_dir("sf0.01"))
+    mp = Metapath.parse(("Compound", "CbG", "Gene", "GpPW", "Pathway", "GpPW", "Gene", "DaG", "Disease"))
+    exact = {(r["source"], r["target"]): r["dwpc"] for r in dwpc(g.links, g.anchors(), mp).collect()}
+    est = estimate_dwpc(g.links, g.anchors(), mp, LinkSample(rate=1.0, replicates=2)).collect()
+    assert {(r["source"], r["target"]) for r in est} == set(exact)
+    assert all(abs(r["dwpc_estimate"] - exact[(r["source"], r["target"])]) < 1e-9 * exact[(r["source"], r["target"])]
+               for r in est)
+    assert all(r["dwpc_stderr"] < 1e-6 * r["dwpc_estimate"] for r in est)
+
+
+def test_sampled_total_is_within_its_standard_error(spark):
+    import math
+
+    from weft.operators.traverse import LinkSample
+
+    g = stored_graph(spark, data_dir("sf0.01"))
+    mp = Metapath.parse(("Compound", "CbG", "Gene", "GpPW", "Pathway", "GpPW", "Gene", "DaG", "Disease"))
+    exact = dwpc(g.links, g.anchors(), mp).agg(F.sum("dwpc")).first()[0]
+    reps = 24
+    per = dwpc_frontier(g.links, g.anchors(), mp, "trail", (0.4,), sample=LinkSample(rate=0.5, replicates=reps, seed=5))
+    totals = {r["replicate"]: r["t"] for r in per.groupBy("replicate").agg(F.sum("dwpc_0").alias("t")).collect()}
+    values = [totals.get(i, 0.0) for i in range(reps)]
+    mean = sum(values) / reps
+    se = math.sqrt(sum((v - mean) ** 2 for v in values) / (reps - 1) / reps)
+    assert abs(mean - exact) < 4 * se
+    assert se < 0.5 * exact

@@ -25,6 +25,7 @@ hop while a later hop has the same type.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -119,6 +120,26 @@ def start_frontier(anchors: DataFrame, n_measures: int) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class LinkSample:
+    """Independent link sampling for estimates: from hop ``first_hop`` on, each replicate keeps a
+    link at a hop with probability ``rate`` and weights it by ``1 / rate``.
+
+    The coin is a hash of (seed, replicate, hop, link), so it is reproducible, and every hop draws
+    its own coin: a path survives with probability ``rate ** sampled_hops`` even if it reuses a
+    link, which makes the weighted sum an unbiased estimate of the exact one.
+    """
+
+    rate: float = 0.5
+    replicates: int = 8
+    seed: int = 17
+    first_hop: int = 1
+
+    def keeps(self, hop: int) -> Column:
+        bucket = F.abs(F.xxhash64(F.lit(self.seed), F.col("replicate"), F.lit(hop), F.col("cur"), F.col("nxt")))
+        return (bucket % F.lit(1 << 30)) < F.lit(int(self.rate * (1 << 30)))
+
+
 def dwpc_frontier(
     links: DataFrame,
     anchors: DataFrame,
@@ -126,15 +147,23 @@ def dwpc_frontier(
     mode: str = "trail",
     ws: Sequence[float] = (0.4,),
     stage: Stage | None = None,
+    sample: LinkSample | None = None,
 ) -> DataFrame:
     """Sum of path counts and PDPs per (source, target), one ``dwpc_i`` column per exponent in ``ws``.
 
     ``anchors`` holds the start vertices (column ``key``), already restricted to the first kind.
-    ``stage``, when given, materializes the frontier after every hop but the last.
+    ``stage``, when given, materializes the frontier after every hop but the last. With
+    ``sample``, the result has a ``replicate`` column and path counts become weighted doubles.
     """
     _check_mode(mode)
     measures = [f"dwpc_{i}" for i in range(len(ws))]
     frontier = start_frontier(anchors, len(ws))
+    extra_keys: list[str] = []
+    if sample is not None:
+        frontier = frontier.withColumn("path_count", F.col("path_count").cast("double")).select(
+            "*", F.explode(F.sequence(F.lit(0), F.lit(sample.replicates - 1))).alias("replicate")
+        )
+        extra_keys = ["replicate"]
     recurring = metapath.recurring_hops() if mode == "trail" else {}
     remembered: list[int] = []
     for hop in range(metapath.hops):
@@ -154,8 +183,12 @@ def dwpc_frontier(
         new_memory = []
         if hop in recurring:
             new_memory = [lo.alias(f"_lo{hop}"), hi.alias(f"_hi{hop}")]
-        moved = joined.withColumn("_f", factor).where(F.col("_f") > 0).select(
+        moved = joined.withColumn("_f", factor).where(F.col("_f") > 0)
+        if sample is not None and hop >= sample.first_hop:
+            moved = moved.where(sample.keeps(hop)).withColumn("_f", F.col("_f") / F.lit(float(sample.rate)))
+        moved = moved.select(
             "source",
+            *extra_keys,
             F.col("nxt").alias("cur"),
             *[c for i in keep for c in (F.col(f"_lo{i}"), F.col(f"_hi{i}"))],
             *new_memory,
@@ -163,13 +196,13 @@ def dwpc_frontier(
             *[(F.col(m) * F.col("_f") * F.col(f"_w{i}")).alias(m) for i, m in enumerate(measures)],
         )
         remembered = keep + ([hop] if hop in recurring else [])
-        keys = ["source", "cur"] + [c for i in remembered for c in (f"_lo{i}", f"_hi{i}")]
+        keys = ["source", *extra_keys, "cur"] + [c for i in remembered for c in (f"_lo{i}", f"_hi{i}")]
         frontier = moved.groupBy(*keys).agg(
             F.sum("path_count").alias("path_count"), *[F.sum(m).alias(m) for m in measures]
         )
         if stage is not None and hop < metapath.hops - 1:
             frontier = stage(frontier)
-    return frontier.select(F.col("source"), F.col("cur").alias("target"), "path_count", *measures)
+    return frontier.select(F.col("source"), *extra_keys, F.col("cur").alias("target"), "path_count", *measures)
 
 
 def dwpc(

@@ -16,7 +16,7 @@ from weft.metapath import Metapath
 from weft.operators.metapaths import valid_metapaths, validate_catalog
 from weft.operators.topk import top_k_per_group
 from weft.operators.traverse import dwpc as dwpc_op
-from weft.operators.traverse import dwpc_frontier
+from weft.operators.traverse import LinkSample, dwpc_frontier
 from weft.plans.context import (
     ANCHOR_KIND,
     ANCHOR_NAMES,
@@ -300,3 +300,48 @@ def pushdown_variant_dwpc(spark: SparkSession, tables: str) -> DataFrame:
     to_long = long_names(spark, tables)
     metapaths = {mid: mp.renamed(to_long) for mid, mp in standard_metapaths(spark, tables).items()}
     return score_metapaths(spark, g, metapaths, "trail")
+
+
+def estimate_dwpc(links: DataFrame, anchors: DataFrame, metapath: Metapath, sample: LinkSample,
+                  w: float = DEFAULT_W, mode: str = "trail") -> DataFrame:
+    """Sampled DWPC per (source, target): the replicate mean and its standard error.
+
+    A replicate without a surviving path to a target counts as zero, so sums over replicates are
+    divided by the number of replicates, not by the number of rows.
+    """
+    reps = float(sample.replicates)
+    per = dwpc_frontier(links, anchors, metapath, mode, (w,), sample=sample)
+    agg = per.groupBy("source", "target").agg(
+        F.sum("path_count").alias("_c"), F.sum("dwpc_0").alias("_s1"), F.sum(F.col("dwpc_0") ** 2).alias("_s2"),
+        F.count(F.lit(1)).alias("replicates_hit"),
+    )
+    mean = F.col("_s1") / F.lit(reps)
+    var = F.greatest(F.lit(0.0), (F.col("_s2") - F.lit(reps) * mean * mean) / F.lit(max(reps - 1.0, 1.0)))
+    return agg.select(
+        "source", "target", (F.col("_c") / F.lit(reps)).alias("path_count_estimate"),
+        mean.alias("dwpc_estimate"), F.sqrt(var / F.lit(reps)).alias("dwpc_stderr"), "replicates_hit",
+    )
+
+
+def sampled_dwpc_estimate(spark: SparkSession, tables: str, min_hops: int = 4,
+                          sample: LinkSample = LinkSample()) -> DataFrame:
+    """Sampled trail-mode scores of the standard metapaths with at least ``min_hops`` hops.
+
+    Hub-heavy hops (a pathway or gene hop after the first) fan out to many vertices; sampling
+    links independently per hop thins the frontier by ``rate`` at each sampled hop while keeping
+    the estimate unbiased, and the replicates give its standard error.
+    """
+    g = stored_graph(spark, tables)
+    parts = []
+    for mid, mp in standard_metapaths(spark, tables).items():
+        if mp.hops < min_hops:
+            continue
+        est = estimate_dwpc(g.links, g.anchors(mp.kinds[0]).select("key"), mp, sample)
+        parts.append(est.select(F.lit(mid).alias("metapath"), "*"))
+    if not parts:
+        return spark.createDataFrame([], "metapath string, source string, target string, path_count_estimate double, "
+                                     "dwpc_estimate double, dwpc_stderr double, replicates_hit bigint")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
