@@ -22,6 +22,7 @@ SCORING = [
     (S.walk_trail_gap, R.WALK_TRAIL_GAP_SQL), (S.metapath_summary, R.METAPATH_SUMMARY_SQL),
     (S.top_targets_per_metapath, R.TOP_TARGETS_SQL), (S.dwpc_w_sweep, R.DWPC_W_SWEEP_SQL),
     (G.match_walks, R.MATCH_WALKS_SQL), (G.match_trails, R.MATCH_TRAILS_SQL),
+    (S.catalog_dwpc_batch, R.CATALOG_TRAIL_SCORES_SQL), (S.trail_batch, R.TRAIL_BATCH_SQL),
     (S.pushdown_variant_dwpc, D.PUSHDOWN_TRAIL_SCORES_SQL), (T.streaming_dwpc_refresh, R.WALK_BATCH_SQL),
 ]
 
@@ -42,7 +43,7 @@ TABLE_JOBS = [
     (P.unknown_kinds, R.UNKNOWN_KINDS_SQL), (Q.db_label_counts, R.DB_LABEL_COUNTS_SQL),
     (Q.db_typed_degrees, R.DB_TYPED_DEGREES_SQL), (Q.from_property_tables, R.FROM_PROPERTY_TABLES_SQL),
     (Q.property_graph_load, R.PROPERTY_GRAPH_LOAD_SQL), (Q.paths_from_rows, R.PATHS_FROM_ROWS_SQL),
-    (Q.path_rows, R.PATH_ROWS_SQL), (S.metapath_validation, R.METAPATH_VALIDATION_SQL),
+    (Q.path_rows, R.PATH_ROWS_SQL), (Q.list_path_rows, R.LIST_PATH_ROWS_SQL), (S.metapath_validation, R.METAPATH_VALIDATION_SQL),
     (T.incremental_edge_ingest, R.GRAPH_INGEST_CLEAN_SQL), (T.streaming_typed_degrees, R.TYPED_DEGREES_SQL),
     (T.daily_edge_counts, R.DAILY_EDGE_COUNTS_SQL),
 ]

@@ -342,10 +342,10 @@ HYBRID_VARIANT_DWPC_SQL = _PATH_DEGREES.replace("{w}", "0.4") + (
     "SELECT metapath, node_ids[1] AS source, node_ids[-1] AS target, count(*) AS path_count, sum(pdp) AS dwpc\n"
     "FROM scored GROUP BY 1, 2, 3"
 )
-METAPATH_VALIDATION_SQL = """
-WITH names AS (
-    SELECT short_name AS name, source_kind, target_kind FROM rel_vocabulary
-    UNION SELECT long_name, source_kind, target_kind FROM rel_vocabulary),
+VALIDATION_CTES = """
+names AS (
+    SELECT short_name AS name, short_name, source_kind, target_kind FROM rel_vocabulary
+    UNION SELECT long_name, short_name, source_kind, target_kind FROM rel_vocabulary),
 known(k) AS (VALUES ('Anatomy'), ('BiologicalProcess'), ('CellularComponent'), ('Compound'), ('Disease'),
     ('Gene'), ('MolecularFunction'), ('Pathway'), ('PharmacologicClass'), ('SideEffect'), ('Symptom')),
 els AS (SELECT metapath_id, elements, i, elements[i] AS el FROM metapath_catalog, range(1, len(elements) + 1) t(i)),
@@ -358,16 +358,53 @@ chk AS (
                SELECT 1 FROM names n WHERE n.name = el AND (
                    (elements[i - 1] = n.source_kind AND elements[i + 1] = n.target_kind) OR
                    (elements[i - 1] = n.target_kind AND elements[i + 1] = n.source_kind)))) AS bad_fit
-    FROM els GROUP BY metapath_id)
-SELECT c.metapath_id,
-       reason IS NULL AS valid, reason,
-       CASE WHEN len(c.elements) % 2 = 1 THEN CAST((len(c.elements) - 1) / 2 AS INTEGER) END AS hops
-FROM (SELECT m.metapath_id, m.elements,
-             CASE WHEN len(m.elements) < 3 OR len(m.elements) % 2 = 0 THEN 'length'
-                  WHEN bad_empty THEN 'empty' WHEN bad_kind THEN 'kind' WHEN bad_type THEN 'type'
-                  WHEN bad_fit THEN 'mismatch' END AS reason
-      FROM metapath_catalog m LEFT JOIN chk USING (metapath_id)) c
+    FROM els GROUP BY metapath_id),
+validation AS (
+    SELECT c.metapath_id, c.elements, reason IS NULL AS valid, reason,
+           CASE WHEN len(c.elements) % 2 = 1 THEN CAST((len(c.elements) - 1) / 2 AS INTEGER) END AS hops
+    FROM (SELECT m.metapath_id, m.elements,
+                 CASE WHEN len(m.elements) < 3 OR len(m.elements) % 2 = 0 THEN 'length'
+                      WHEN bad_empty THEN 'empty' WHEN bad_kind THEN 'kind' WHEN bad_type THEN 'type'
+                      WHEN bad_fit THEN 'mismatch' END AS reason
+          FROM metapath_catalog m LEFT JOIN chk USING (metapath_id)) c)
 """
+METAPATH_VALIDATION_SQL = "WITH " + VALIDATION_CTES + "SELECT metapath_id, valid, reason, hops FROM validation"
+
+# Trail-mode scores of every valid catalog entry, found by a recursive walk over the entries.
+CATALOG_TRAIL_SCORES_SQL = (
+    "WITH RECURSIVE " + GRAPH_CTES + "," + VALIDATION_CTES + """,
+entry_types AS (
+    SELECT v.metapath_id, e.i, coalesce(n.short_name, e.el) AS el
+    FROM validation v JOIN els e USING (metapath_id)
+    LEFT JOIN names n ON e.i % 2 = 0 AND n.name = e.el
+    WHERE v.valid),
+entries AS (
+    SELECT metapath_id, list(el ORDER BY i) FILTER (WHERE i % 2 = 1) AS kinds,
+           list(el ORDER BY i) FILTER (WHERE i % 2 = 0) AS types
+    FROM entry_types GROUP BY metapath_id),
+walk(metapath, hop, source, cur, used, pdp) AS (
+    SELECT e.metapath_id, 0, v.key, v.key, []::BIGINT[], 1.0::DOUBLE
+    FROM entries e JOIN vertices v ON v.kind = e.kinds[1] AND v.name = 'Valtorazine'
+    UNION ALL
+    SELECT w.metapath, w.hop + 1, w.source, h.b, list_append(w.used, h.eid),
+           w.pdp * pow(da.degree, -0.4) * pow(db.degree, -0.4)
+    FROM walk w JOIN entries e ON e.metapath_id = w.metapath
+    JOIN arcs_once h ON h.a = w.cur AND h.rel = e.types[w.hop + 1]
+    JOIN vertices v ON v.key = h.b AND v.kind = e.kinds[w.hop + 2]
+    JOIN deg_once da ON da.key = h.a AND da.rel = h.rel
+    JOIN deg_once db ON db.key = h.b AND db.rel = h.rel
+    WHERE w.hop < len(e.types) AND NOT list_contains(w.used, h.eid))
+SELECT w.metapath, w.source, w.cur AS target, count(*) AS path_count, sum(w.pdp) AS dwpc
+FROM walk w JOIN entries e ON e.metapath_id = w.metapath
+WHERE w.hop = len(e.types)
+GROUP BY w.metapath, w.source, w.cur
+"""
+)
+
+LIST_PATH_ROWS_SQL = "WITH " + MATCHED_LISTS + (
+    "SELECT node_ids[1] AS n0, rels[1] AS r0, node_ids[2] AS n1, rels[2] AS r1, node_ids[3] AS n2, rels[3] AS r2,\n"
+    "       node_ids[4] AS n3, rels[4] AS r3, node_ids[5] AS n4 FROM lists WHERE metapath = 'CbGpPWpGaD'"
+)
 DAILY_EDGE_COUNTS_SQL = (
     "WITH " + GRAPH_CTES + "SELECT CAST(timezone('UTC', recorded_at) AS DATE) AS day, rel, count(*) AS rows, "
     "count(DISTINCT source) AS distinct_sources FROM edges GROUP BY 1, 2"
