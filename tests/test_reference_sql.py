@@ -43,7 +43,8 @@ TABLE_JOBS = [
     (P.unknown_kinds, R.UNKNOWN_KINDS_SQL), (Q.db_label_counts, R.DB_LABEL_COUNTS_SQL),
     (Q.db_typed_degrees, R.DB_TYPED_DEGREES_SQL), (Q.from_property_tables, R.FROM_PROPERTY_TABLES_SQL),
     (Q.property_graph_load, R.PROPERTY_GRAPH_LOAD_SQL), (Q.paths_from_rows, R.PATHS_FROM_ROWS_SQL),
-    (Q.path_rows, R.PATH_ROWS_SQL), (Q.list_path_rows, R.LIST_PATH_ROWS_SQL), (S.metapath_validation, R.METAPATH_VALIDATION_SQL),
+    (Q.path_rows, R.PATH_ROWS_SQL), (Q.list_path_rows, R.LIST_PATH_ROWS_SQL),
+    (Q.matched_path_check, R.MATCHED_PATH_CHECK_SQL), (S.metapath_validation, R.METAPATH_VALIDATION_SQL),
     (T.incremental_edge_ingest, R.GRAPH_INGEST_CLEAN_SQL), (T.streaming_typed_degrees, R.TYPED_DEGREES_SQL),
     (T.daily_edge_counts, R.DAILY_EDGE_COUNTS_SQL),
 ]

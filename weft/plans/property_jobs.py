@@ -135,28 +135,33 @@ def matched_path_check(spark: SparkSession, tables: str) -> DataFrame:
     metapath_ok = F.col("_kinds").isNotNull() & (F.size("_long_types") == F.col("hops"))
     type_ok = metapath_ok & (F.col("rels") == F.col("_long_types"))
 
+    # One row per path position: its node, and the hop leaving it (none at the last position).
     kinds = folder.db_nodes.select(F.col("id").alias("_node"), F.get("labels", 0).alias("_kind"))
-    node_rows = base.select("_pid", "_kinds", F.posexplode("node_ids").alias("_pos", "_node")).join(kinds, "_node", "left")
-    node_ok = node_rows.groupBy("_pid").agg(
-        F.min(F.coalesce(F.get("_kinds", F.col("_pos")) == F.col("_kind"), F.lit(False)).cast("int")).alias("_nodes_ok")
-    )
     pairs = property_edges(folder.db_rels).select(
         F.least("src_key", "dst_key").alias("_a"), F.greatest("src_key", "dst_key").alias("_b"), F.col("rel").alias("_r")
-    ).distinct()
-    hop_rows = base.select("_pid", "node_ids", F.posexplode("rels").alias("_pos", "_r")).select(
-        "_pid", "_r",
-        F.least(F.get("node_ids", F.col("_pos")), F.get("node_ids", F.col("_pos") + 1)).alias("_a"),
-        F.greatest(F.get("node_ids", F.col("_pos")), F.get("node_ids", F.col("_pos") + 1)).alias("_b"),
+    ).distinct().withColumn("_found", F.lit(True))
+    positions = base.select(
+        "_pid", "metapath", "node_ids", "rels", "hops", metapath_ok.alias("_mp_ok"), type_ok.alias("_type_ok"),
+        "_kinds", F.posexplode("node_ids").alias("_pos", "_node"),
+    )
+    nxt = F.get(F.col("node_ids"), F.col("_pos") + 1)
+    hop_cols = positions.select(
+        "*", F.get(F.col("rels"), F.col("_pos")).alias("_r"),
+        F.least("_node", nxt).alias("_a"), F.greatest("_node", nxt).alias("_b"),
     )
-    edge_ok = hop_rows.join(pairs.withColumn("_found", F.lit(1)), ["_a", "_b", "_r"], "left").groupBy("_pid").agg(
-        F.min(F.coalesce("_found", F.lit(0))).alias("_edges_ok")
+    looked = hop_cols.join(kinds, "_node", "left").join(pairs, ["_a", "_b", "_r"], "left")
+    node_ok = F.coalesce(F.get("_kinds", F.col("_pos")) == F.col("_kind"), F.lit(False))
+    edge_ok = (F.col("_pos") >= F.col("hops")) | F.coalesce(F.col("_found"), F.lit(False))
+    checked = looked.groupBy("_pid").agg(
+        F.first("metapath").alias("metapath"), F.first("node_ids").alias("node_ids"), F.first("hops").alias("hops"),
+        F.first("_mp_ok").alias("_mp_ok"), F.first("_type_ok").alias("_type_ok"),
+        F.min(node_ok.cast("int")).alias("_nodes_ok"), F.min(edge_ok.cast("int")).alias("_edges_ok"),
     )
-    checked = base.join(node_ok, "_pid", "left").join(edge_ok, "_pid", "left")
     problem = (
-        F.when(~metapath_ok, F.lit("metapath"))
-        .when(~type_ok, F.lit("type"))
-        .when(F.coalesce(F.col("_nodes_ok"), F.lit(0)) == 0, F.lit("node"))
-        .when(F.coalesce(F.col("_edges_ok"), F.lit(1)) == 0, F.lit("edge"))
+        F.when(~F.col("_mp_ok"), F.lit("metapath"))
+        .when(~F.col("_type_ok"), F.lit("type"))
+        .when(F.col("_nodes_ok") == 0, F.lit("node"))
+        .when(F.col("_edges_ok") == 0, F.lit("edge"))
     )
     return checked.select(
         "metapath", F.get("node_ids", 0).alias("n0"), F.col("hops").cast("int").alias("hops"),

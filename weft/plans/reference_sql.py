@@ -409,3 +409,36 @@ DAILY_EDGE_COUNTS_SQL = (
     "WITH " + GRAPH_CTES + "SELECT CAST(timezone('UTC', recorded_at) AS DATE) AS day, rel, count(*) AS rows, "
     "count(DISTINCT source) AS distinct_sources FROM edges GROUP BY 1, 2"
 )
+
+MATCHED_PATH_CHECK_SQL = "WITH " + MATCHED_LISTS + """,
+ref_types AS (
+    SELECT c.metapath_id AS metapath, t.i, coalesce(v.long_name, c.elements[t.i]) AS long_type
+    FROM metapath_catalog c, range(2, len(c.elements) + 1, 2) t(i)
+    LEFT JOIN rel_vocabulary v ON v.short_name = c.elements[t.i]
+    WHERE c.in_reference_set),
+spec AS (
+    SELECT c.metapath_id AS metapath, list_filter(c.elements, lambda x, i: i % 2 = 1) AS kinds,
+           (SELECT list(long_type ORDER BY i) FROM ref_types r WHERE r.metapath = c.metapath_id) AS long_types
+    FROM metapath_catalog c WHERE c.in_reference_set),
+node_chk AS (
+    SELECT l.pid, bool_and(coalesce(n.labels[1] = s.kinds[t.i], false)) AS ok
+    FROM lists l JOIN spec s USING (metapath), range(1, l.k + 2) t(i)
+    LEFT JOIN db_nodes n ON n.id = l.node_ids[t.i]
+    GROUP BY l.pid),
+edge_chk AS (
+    SELECT l.pid, bool_and(EXISTS (
+        SELECT 1 FROM db_rels r WHERE r.relationship = l.rels[t.i]
+          AND ((r.src = l.node_ids[t.i] AND r.dst = l.node_ids[t.i + 1])
+            OR (r.dst = l.node_ids[t.i] AND r.src = l.node_ids[t.i + 1])))) AS ok
+    FROM lists l, range(1, l.k + 1) t(i)
+    GROUP BY l.pid),
+judged AS (
+    SELECT l.metapath, l.node_ids[1] AS n0, l.k AS hops,
+           CASE WHEN s.metapath IS NULL OR len(s.long_types) <> l.k THEN 'metapath'
+                WHEN l.rels <> s.long_types THEN 'type'
+                WHEN NOT coalesce(nc.ok, false) THEN 'node'
+                WHEN NOT coalesce(ec.ok, true) THEN 'edge' END AS problem
+    FROM lists l LEFT JOIN spec s USING (metapath)
+    LEFT JOIN node_chk nc USING (pid) LEFT JOIN edge_chk ec USING (pid))
+SELECT metapath, n0, CAST(hops AS INTEGER) AS hops, problem IS NULL AS ok, problem FROM judged
+"""
