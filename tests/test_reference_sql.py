@@ -87,3 +87,8 @@ def test_tables_odd(spark, job, sql):
 def test_supplied_path_without_degree_fails(spark):
     with pytest.raises(Exception, match="missing or zero degree"):
         Q.hybrid_variant_dwpc(spark, data_dir("odd")).collect()
+
+
+def test_missing_degree_fails_even_when_only_counting(spark):
+    with pytest.raises(Exception, match="missing or zero degree"):
+        Q.dwpc_from_paths(spark, data_dir("odd")).count()

@@ -34,8 +34,9 @@ def path_degrees(paths: DataFrame, degrees: DataFrame) -> DataFrame:
         ),
     )
     lookup = degrees.select(F.col("id").alias("_node"), F.col("rel").alias("_rel"), F.col("degree").alias("_deg"))
-    looked = ends.join(lookup, ["_node", "_rel"], "left").withColumn(
-        "_deg", require_degree(F.col("_deg"), "a supplied path")
+    # The check is a filter, so it runs even when a later projection drops the degrees.
+    looked = ends.join(lookup, ["_node", "_rel"], "left").where(
+        require_degree(F.col("_deg"), "a supplied path") > 0
     )
     grouped = looked.groupBy("_pid").agg(
         *[F.first(c).alias(c) for c in keep],
