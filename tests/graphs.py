@@ -1,4 +1,7 @@
-"""Small hand-made graphs for tests."""
+"""Small hand-made graphs for tests.
+
+The golden graph is made up for the tests: its names are labels, not real compounds or diseases.
+"""
 
 from __future__ import annotations
 

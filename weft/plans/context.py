@@ -87,7 +87,7 @@ def property_graph(folder: TableFolder) -> Graph:
 
 
 def standard_metapaths(spark: SparkSession, tables: str) -> dict[str, Metapath]:
-    """The reference metapaths of the folder's catalog, with short type names."""
+    """The standard metapaths of the folder's catalog (flagged ``in_reference_set``), with short type names."""
     folder = TableFolder(spark, tables)
     return reference_metapaths(folder.catalog, folder.vocabulary)
 
