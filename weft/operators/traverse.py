@@ -19,7 +19,9 @@ Walk mode lets paths reuse edge rows and traverses a self-loop both ways. Trail
 one edge row twice. Only hops of the same type can share a row, and rows are chosen per collapsed
 group, so trails are counted exactly: a hop that re-enters a group already used by ``c`` earlier
 same-type hops has ``rows - c`` rows left. To know that, the frontier keeps the unordered pair of a
-hop while a later hop has the same type.
+hop while a later hop has the same type. When a type occurs exactly twice, on consecutive hops, a
+row can only be reused by walking straight back over it; those back-and-forth terms are a
+per-vertex aggregate of the links and are subtracted instead, so the frontier keeps no pair.
 """
 
 from __future__ import annotations
@@ -165,9 +167,15 @@ def dwpc_frontier(
         )
         extra_keys = ["replicate"]
     recurring = metapath.recurring_hops() if mode == "trail" else {}
+    paired = back_and_forth_pairs(metapath) if mode == "trail" and sample is None else {}
+    for first in paired.values():
+        recurring.pop(first, None)
     remembered: list[int] = []
+    before_pair: DataFrame | None = None
     for hop in range(metapath.hops):
         rel = metapath.rels[hop]
+        if hop in paired.values():
+            before_pair = frontier
         step = hop_links(links, rel, metapath.kinds[hop], metapath.kinds[hop + 1]).select(
             F.col("src_key").alias("cur"), F.col("dst_key").alias("nxt"), _multiplicity(mode).alias("_m"),
             *[w.alias(f"_w{i}") for i, w in enumerate(_hop_weight(mode, ws))],
@@ -200,11 +208,58 @@ def dwpc_frontier(
         frontier = moved.groupBy(*keys).agg(
             F.sum("path_count").alias("path_count"), *[F.sum(m).alias(m) for m in measures]
         )
+        if hop in paired and before_pair is not None:
+            frontier = _without_reused_rows(frontier, before_pair, links, metapath, hop, mode, ws, measures, keys)
         if stage is not None and hop < metapath.hops - 1:
             frontier = stage(frontier)
     return frontier.select(F.col("source"), *extra_keys, F.col("cur").alias("target"), "path_count", *measures)
 
 
+def back_and_forth_pairs(metapath: Metapath) -> dict[int, int]:
+    """Hops ``j`` whose type occurs exactly twice, at ``j - 1`` and ``j``, mapped to ``j - 1``.
+
+    For such a pair the only way to use one edge row twice is to walk straight back over it, so
+    the trail sum is the unconstrained sum minus those back-and-forth terms, and the frontier needs
+    no pair memory.
+    """
+    out = {}
+    for j in range(1, metapath.hops):
+        rel = metapath.rels[j]
+        if metapath.rels[j - 1] == rel and metapath.rels.count(rel) == 2:
+            out[j] = j - 1
+    return out
+
+
+def _without_reused_rows(
+    frontier: DataFrame, before: DataFrame, links: DataFrame, metapath: Metapath, hop: int, mode: str,
+    ws: Sequence[float], measures: list[str], keys: list[str],
+) -> DataFrame:
+    """Subtract the paths that traverse one edge row at hops ``hop - 1`` and ``hop``.
+
+    Such a path goes v -> u -> v over one row of the link {v, u}: for each of its ``rows`` rows,
+    the two hop weights are equal, so per start vertex v the removed amount is the frontier at v
+    times sum over u of rows and of rows * weight ** 2.
+    """
+    k_from, k_mid, k_to = metapath.kinds[hop - 1], metapath.kinds[hop], metapath.kinds[hop + 1]
+    if k_to != k_from:
+        return frontier
+    rel = metapath.rels[hop]
+    weights = _hop_weight(mode, ws)
+    back = hop_links(links, rel, k_from, k_mid).groupBy(F.col("src_key").alias("cur")).agg(
+        F.sum("rows").alias("_bm"),
+        *[F.sum(F.col("rows") * w * w).alias(f"_bw{i}") for i, w in enumerate(weights)],
+    )
+    reused = before.join(back, "cur").select(
+        *[c for c in keys],
+        (-F.col("path_count") * F.col("_bm")).alias("path_count"),
+        *[(-F.col(m) * F.col(f"_bw{i}")).alias(m) for i, m in enumerate(measures)],
+    )
+    merged = frontier.select(*keys, "path_count", *measures).unionByName(reused).groupBy(*keys).agg(
+        F.sum("path_count").alias("path_count"), *[F.sum(m).alias(m) for m in measures]
+    )
+    return merged.where(F.col("path_count") > 0)
+
+
 def dwpc(
     links: DataFrame,
     anchors: DataFrame,

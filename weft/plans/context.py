@@ -92,9 +92,14 @@ def standard_metapaths(spark: SparkSession, tables: str) -> dict[str, Metapath]:
     return reference_metapaths(folder.catalog, folder.vocabulary)
 
 
+MAX_VOCABULARY_ROWS = 100_000
+
+
 def long_names(spark: SparkSession, tables: str) -> dict[str, str]:
-    """Short-to-long type names from the vocabulary, a small fixed table."""
-    rows = TableFolder(spark, tables).vocabulary.select("short_name", "long_name").limit(10_000).collect()
+    """Short-to-long type names from the vocabulary, a small fixed table, as a driver-side parameter."""
+    rows = TableFolder(spark, tables).vocabulary.select("short_name", "long_name").limit(MAX_VOCABULARY_ROWS + 1).collect()
+    if len(rows) > MAX_VOCABULARY_ROWS:
+        raise ValueError(f"an edge-type vocabulary may hold at most {MAX_VOCABULARY_ROWS} rows")
     return {r["short_name"]: r["long_name"] for r in rows}
 
 
