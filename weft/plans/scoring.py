@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weft.metapath import Metapath
+from weft.operators.clean import invalid_rows
 from weft.operators.metapaths import valid_metapaths, validate_catalog
 from weft.operators.topk import top_k_per_group
 from weft.operators.traverse import dwpc as dwpc_op
@@ -189,10 +190,13 @@ def csv_variant_dwpc_by_name(spark: SparkSession, tables: str) -> DataFrame:
     is stored; degrees are computed once into the link table; all metapaths run in one union, and
     the score table is written.
     """
+    folder = TableFolder(spark, tables)
+    out = new_folder(spark, "csv-variant")
+    write_table(invalid_rows(folder.node_rows(), folder.edge_rows()), f"{out}/quarantine")
     g = stored_graph(spark, tables)
     scores = score_metapaths(spark, g, standard_metapaths(spark, tables), "walk")
     named = by_name(scores, g.vertices, ("metapath",))
-    return write_table(named, new_folder(spark, "csv-variant-scores"))
+    return write_table(named, f"{out}/scores")
 
 
 def metapath_validation(spark: SparkSession, tables: str) -> DataFrame:
