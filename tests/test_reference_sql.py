@@ -69,7 +69,7 @@ def test_scoring_sf001(spark, job, sql):
     check(spark, job, sql, data_dir("sf0.01"))
 
 
-@pytest.mark.parametrize("job,sql", SCORING[:14], ids=[j.__name__ for j, _ in SCORING[:14]])
+@pytest.mark.parametrize("job,sql", SCORING, ids=[j.__name__ for j, _ in SCORING])
 def test_scoring_odd(spark, job, sql):
     check(spark, job, sql, data_dir("odd"))
 
@@ -79,7 +79,10 @@ def test_tables_sf0001(spark, job, sql):
     check(spark, job, sql, data_dir("sf0.001"))
 
 
-@pytest.mark.parametrize("job,sql", TABLE_JOBS, ids=[j.__name__ for j, _ in TABLE_JOBS])
+ODD_TABLE_JOBS = TABLE_JOBS + [(Q.matched_path_check, R.MATCHED_PATH_CHECK_SQL)]
+
+
+@pytest.mark.parametrize("job,sql", ODD_TABLE_JOBS, ids=[j.__name__ for j, _ in ODD_TABLE_JOBS])
 def test_tables_odd(spark, job, sql):
     check(spark, job, sql, data_dir("odd"))
 
