@@ -250,7 +250,7 @@ def _without_reused_rows(
         *[F.sum(F.col("rows") * w * w).alias(f"_bw{i}") for i, w in enumerate(weights)],
     )
     reused = before.join(back, "cur").select(
-        *[c for c in keys],
+        *keys,
         (-F.col("path_count") * F.col("_bm")).alias("path_count"),
         *[(-F.col(m) * F.col(f"_bw{i}")).alias(m) for i, m in enumerate(measures)],
     )
