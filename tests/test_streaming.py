@@ -77,3 +77,26 @@ def test_replayed_batch_is_written_once(spark):
     assert write_batch(df, root, 0) is False
     assert committed_batches(spark, root) == [0]
     assert spark.read.parquet(f"{root}/batch_id=0").count() == 5
+
+
+def test_score_refresh_restart_matches_batch(spark, arrivals):
+    from weft.plans.context import standard_metapaths, store_graph
+    from weft.plans.scoring import score_metapaths
+    from weft.session import new_folder
+
+    tables = data_dir("sf0.001")
+    folder = TableFolder(spark, tables)
+    metapaths = standard_metapaths(spark, tables)
+
+    def start(stream, paths):
+        return S.start_dwpc_refresh(stream, folder.node_rows(), folder.vocabulary, metapaths, paths,
+                                    "Compound", ("Valtorazine",), 0.4, "walk")
+
+    paths = run_twice(spark, arrivals, "refresh", start)
+    got = [tuple(r) for r in S.read_published_scores(spark, paths).select(
+        "metapath", "source", "target", "path_count", "dwpc").collect()]
+    g = Graph.from_rows(folder.node_rows(), folder.edge_rows(), folder.vocabulary)
+    stored = store_graph(g, new_folder(spark, "batch-graph"))
+    want = [tuple(r) for r in score_metapaths(spark, stored, metapaths, "walk").collect()]
+    ok, msg = same_multiset(got, want)
+    assert ok, msg
