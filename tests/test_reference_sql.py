@@ -23,6 +23,7 @@ SCORING = [
     (S.top_targets_per_metapath, R.TOP_TARGETS_SQL), (S.dwpc_w_sweep, R.DWPC_W_SWEEP_SQL),
     (G.match_walks, R.MATCH_WALKS_SQL), (G.match_trails, R.MATCH_TRAILS_SQL),
     (S.catalog_dwpc_batch, R.CATALOG_TRAIL_SCORES_SQL), (S.trail_batch, R.TRAIL_BATCH_SQL),
+    (S.all_pairs_dwpc_features, R.ALL_PAIRS_FEATURES_SQL),
     (S.pushdown_variant_dwpc, D.PUSHDOWN_TRAIL_SCORES_SQL), (T.streaming_dwpc_refresh, R.WALK_BATCH_SQL),
 ]
 
@@ -36,7 +37,7 @@ TABLE_JOBS = [
     (P.node_kind_counts, R.NODE_KIND_COUNTS_SQL), (P.metaedge_summary, R.METAEDGE_SUMMARY_SQL),
     (P.kind_mismatch_edges, R.KIND_MISMATCH_EDGES_SQL), (P.dangling_endpoints, R.DANGLING_ENDPOINTS_SQL),
     (P.duplicate_node_keys, R.DUPLICATE_NODE_KEYS_SQL), (P.shared_node_names, R.SHARED_NODE_NAMES_SQL),
-    (P.isolated_nodes, R.ISOLATED_NODES_SQL), (P.parallel_edge_groups, R.PARALLEL_EDGE_GROUPS_SQL),
+    (P.isolated_nodes, R.ISOLATED_NODES_SQL), (P.approx_distinct_neighbours, R.DISTINCT_NEIGHBOURS_SQL), (P.parallel_edge_groups, R.PARALLEL_EDGE_GROUPS_SQL),
     (P.edge_dedup, R.EDGE_DEDUP_SQL), (P.degree_histogram, R.DEGREE_HISTOGRAM_SQL), (P.top_hubs, R.TOP_HUBS_SQL),
     (P.degrees_as_of, R.DEGREES_AS_OF_SQL), (P.edge_source_counts, R.EDGE_SOURCE_COUNTS_SQL),
     (P.edges_added_between, R.EDGES_ADDED_BETWEEN_SQL), (P.anchor_profile, R.ANCHOR_PROFILE_SQL),

@@ -442,3 +442,18 @@ judged AS (
     LEFT JOIN node_chk nc USING (pid) LEFT JOIN edge_chk ec USING (pid))
 SELECT metapath, n0, CAST(hops AS INTEGER) AS hops, problem IS NULL AS ok, problem FROM judged
 """
+
+ALL_PAIRS_FEATURES_SQL = (
+    "WITH " + GRAPH_CTES + ", tr AS (" + _batch_sql("trail", anchor=None).replace("WITH " + GRAPH_CTES, "") + ")\n"
+    "SELECT source, target, "
+    + ", ".join(
+        f"coalesce(sum(dwpc) FILTER (WHERE metapath = '{mid}'), 0.0) AS dwpc_{mid.lower()}" for mid in STANDARD_METAPATHS
+    )
+    + "\nFROM tr GROUP BY source, target"
+)
+
+DISTINCT_NEIGHBOURS_SQL = (
+    "WITH " + GRAPH_CTES + ", nb AS (SELECT src_key AS key, dst_key AS nbr FROM edges UNION ALL "
+    "SELECT dst_key, src_key FROM edges)\n"
+    "SELECT key, count(DISTINCT nbr) FILTER (WHERE nbr <> key) AS neighbours FROM nb GROUP BY key"
+)
