@@ -57,6 +57,12 @@ def store_graph(graph: Graph, folder: str) -> StoredGraph:
     return StoredGraph(folder, vertices, graph.edges, links)
 
 
+def file_graph(spark: SparkSession, tables: str) -> Graph:
+    """The lazy graph of the folder's node and edge files: valid rows, short types, placeholders."""
+    folder = TableFolder(spark, tables)
+    return Graph.from_rows(folder.node_rows(), folder.edge_rows(), folder.vocabulary)
+
+
 def stored_graph(spark: SparkSession, tables: str, source: str = "files") -> StoredGraph:
     """The stored graph of a table folder, written on first use in this application.
 
@@ -66,11 +72,7 @@ def stored_graph(spark: SparkSession, tables: str, source: str = "files") -> Sto
     key = (spark.sparkContext.applicationId, tables.rstrip("/"), source)
     with _LOCK:
         if key not in _STORED:
-            folder = TableFolder(spark, tables)
-            if source == "files":
-                graph = Graph.from_rows(folder.node_rows(), folder.edge_rows(), folder.vocabulary)
-            else:
-                graph = property_graph(folder)
+            graph = file_graph(spark, tables) if source == "files" else property_graph(TableFolder(spark, tables))
             _STORED[key] = store_graph(graph, new_folder(spark, f"graph-{source}"))
         return _STORED[key]
 

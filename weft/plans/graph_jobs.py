@@ -12,7 +12,6 @@ from weft.operators.clean import EDGE_COLUMNS, NODE_COLUMNS, invalid_rows as inv
 from weft.operators.clean import normalize_rel_types as normalize_op
 from weft.operators.clean import quarantine, valid_edges, valid_nodes
 from weft.operators.graph import (
-    Graph,
     anchor_nodes as anchor_nodes_op,
     assert_no_id_collision,
     build_vertices,
@@ -27,7 +26,7 @@ from weft.operators.graph import (
 from weft.operators.traverse import expand as expand_op
 from weft.operators.traverse import list_paths
 from weft.functions import damped
-from weft.plans.context import ANCHOR_KIND, ANCHOR_NAMES, stored_graph
+from weft.plans.context import ANCHOR_KIND, ANCHOR_NAMES, file_graph, stored_graph
 from weft.session import new_folder, write_table
 from weft.sources.tables import TableFolder
 from weft.sources.text_files import read_edges, write_edges_csv, write_nodes_csv
@@ -36,10 +35,6 @@ from weft.vocabulary import DEFAULT_W, STANDARD_METAPATHS
 CLEAN_EDGE_COLUMNS = ("src_key", "rel", "dst_key", "src_kind", "dst_kind", "recorded_at")
 
 
-def _graph(spark: SparkSession, tables: str) -> Graph:
-    folder = TableFolder(spark, tables)
-    return Graph.from_rows(folder.node_rows(), folder.edge_rows(), folder.vocabulary)
-
 
 @dataclass(frozen=True)
 class IngestResult:
@@ -78,12 +73,12 @@ def invalid_rows(spark: SparkSession, tables: str) -> DataFrame:
 
 def build_graph(spark: SparkSession, tables: str) -> DataFrame:
     """The vertex table: one row per node key, isolated nodes kept, placeholders for unknown endpoints."""
-    return _graph(spark, tables).vertices
+    return file_graph(spark, tables).vertices
 
 
 def vertex_count(spark: SparkSession, tables: str) -> DataFrame:
     """Vertices of the built graph, placeholders included."""
-    return _graph(spark, tables).vertices.agg(F.count(F.lit(1)).alias("n"))
+    return file_graph(spark, tables).vertices.agg(F.count(F.lit(1)).alias("n"))
 
 
 def edge_count(spark: SparkSession, tables: str) -> DataFrame:
@@ -93,7 +88,7 @@ def edge_count(spark: SparkSession, tables: str) -> DataFrame:
 
 def graph_load_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Vertex and edge counts of the directed graph built from both files, in one aggregation."""
-    g = _graph(spark, tables)
+    g = file_graph(spark, tables)
     tagged = g.vertices.select(F.lit(1).alias("v"), F.lit(0).alias("e")).unionByName(
         g.edges.select(F.lit(0).alias("v"), F.lit(1).alias("e"))
     )
@@ -122,7 +117,7 @@ def encode_edges(spark: SparkSession, tables: str) -> DataFrame:
 
 def symmetrize(spark: SparkSession, tables: str, self_loops: str = "twice") -> DataFrame:
     """Both arcs of every valid edge row, for undirected matching."""
-    return symmetrize_op(_graph(spark, tables).edges, self_loops)
+    return symmetrize_op(file_graph(spark, tables).edges, self_loops)
 
 
 def normalize_rel_types(spark: SparkSession, tables: str, style: str = "short") -> DataFrame:
@@ -135,22 +130,22 @@ def normalize_rel_types(spark: SparkSession, tables: str, style: str = "short")
 
 def nodes_of_kind(spark: SparkSession, tables: str, kind: str = "PharmacologicClass") -> DataFrame:
     """Vertices of one kind, matched exactly."""
-    return nodes_of_kind_op(_graph(spark, tables).vertices, kind)
+    return nodes_of_kind_op(file_graph(spark, tables).vertices, kind)
 
 
 def edges_of_type(spark: SparkSession, tables: str, rel: str = "CtD") -> DataFrame:
     """Arcs of one type after type normalization."""
-    return edges_of_type_op(symmetrize_op(_graph(spark, tables).edges, "twice"), rel)
+    return edges_of_type_op(symmetrize_op(file_graph(spark, tables).edges, "twice"), rel)
 
 
 def anchor_nodes(spark: SparkSession, tables: str, kind: str = ANCHOR_KIND, names=ANCHOR_NAMES) -> DataFrame:
     """Start vertices of a query: the kind and an exact name."""
-    return anchor_nodes_op(_graph(spark, tables).vertices, kind, names)
+    return anchor_nodes_op(file_graph(spark, tables).vertices, kind, names)
 
 
 def typed_degrees(spark: SparkSession, tables: str, self_loops: str = "twice") -> DataFrame:
     """Undirected degree per (key, rel) over all valid edge rows."""
-    return typed_degrees_op(_graph(spark, tables).edges, self_loops)
+    return typed_degrees_op(file_graph(spark, tables).edges, self_loops)
 
 
 def expand(spark: SparkSession, tables: str, rel: str = "CbG", kind: str = "Gene") -> DataFrame:
@@ -195,6 +190,6 @@ def export_graph(vertices: DataFrame, edges: DataFrame, out: str) -> tuple[str,
 
 def export_graph_csv(spark: SparkSession, tables: str) -> DataFrame:
     """Write the clean graph as node and edge text files and read the edge files back by position."""
-    g = _graph(spark, tables)
+    g = file_graph(spark, tables)
     _, edges_dir = export_graph(g.vertices, g.edges, new_folder(spark, "export"))
     return read_edges(spark, edges_dir)
