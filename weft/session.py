@@ -14,8 +14,9 @@ _LOCAL_ROOTS: dict[str, str] = {}
 def storage_root(spark: SparkSession) -> str:
     """The shared folder for intermediate tables: ``spark.checkpoint.dir`` of the session.
 
-    On a cluster this setting must name shared storage. Only a local-mode session without it gets a
-    fresh folder of its own, which also becomes the session's checkpoint folder.
+    A checkpoint folder set with ``SparkContext.setCheckpointDir`` is used when the setting is
+    absent. On a cluster one of them must name shared storage. Only a local-mode session without
+    either gets a fresh folder of its own, which also becomes the session's checkpoint folder.
     """
     root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
@@ -25,6 +26,9 @@ def storage_root(spark: SparkSession) -> str:
     app = spark.sparkContext.applicationId
     if app in _LOCAL_ROOTS:
         return _LOCAL_ROOTS[app]
+    configured = spark.sparkContext._jsc.sc().getCheckpointDir()
+    if configured.isDefined():
+        return str(configured.get()).rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running weft jobs")
     root = tempfile.mkdtemp(prefix="weft-")
