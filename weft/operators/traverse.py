@@ -20,8 +20,9 @@ one edge row twice. Only hops of the same type can share a row, and rows are cho
 group, so trails are counted exactly: a hop that re-enters a group already used by ``c`` earlier
 same-type hops has ``rows - c`` rows left. To know that, the frontier keeps the unordered pair of a
 hop while a later hop has the same type. When a type occurs exactly twice, on consecutive hops, a
-row can only be reused by walking straight back over it; those back-and-forth terms are a
-per-vertex aggregate of the links and are subtracted instead, so the frontier keeps no pair.
+row can only be reused by walking straight back over it. On hops 0 and 1 that means returning to
+the source, which the frontier's key already tells; on later hops those back-and-forth terms are
+a per-vertex aggregate of the links and are subtracted, so the frontier keeps no pair.
 """
 
 from __future__ import annotations
@@ -170,6 +171,8 @@ def dwpc_frontier(
     paired = back_and_forth_pairs(metapath) if mode == "trail" and sample is None else {}
     for first in paired.values():
         recurring.pop(first, None)
+    # A pair on hops 0 and 1 reuses a row only by returning to the source: no memory, no correction.
+    back_to_source = paired.pop(1, None) is not None
     remembered: list[int] = []
     before_pair: DataFrame | None = None
     for hop in range(metapath.hops):
@@ -186,6 +189,8 @@ def dwpc_frontier(
         for i in remembered:
             if metapath.rels[i] == rel:
                 used = used + ((F.col(f"_lo{i}") == lo) & (F.col(f"_hi{i}") == hi)).cast("long")
+        if hop == 1 and back_to_source:
+            used = used + (F.col("nxt") == F.col("source")).cast("long")
         factor = (F.col("_m") - used).cast("long")
         keep = [i for i in remembered if recurring[i] > hop]
         new_memory = []
