@@ -169,3 +169,15 @@ def test_sampled_total_is_within_its_standard_error(spark):
     se = math.sqrt(sum((v - mean) ** 2 for v in values) / (reps - 1) / reps)
     assert abs(mean - exact) < 4 * se
     assert se < 0.5 * exact
+
+
+def test_staged_frontiers_give_the_same_scores(spark):
+    from weft.session import Stager
+
+    g = stored_graph(spark, data_dir("sf0.01"))
+    mp = Metapath.parse(("Compound", "CbG", "Gene", "GpPW", "Pathway", "GpPW", "Gene", "DaG", "Disease"))
+    lazy = {(r["source"], r["target"]): (r["path_count"], round(r["dwpc"], 9))
+            for r in dwpc(g.links, g.anchors(), mp).collect()}
+    staged = {(r["source"], r["target"]): (r["path_count"], round(r["dwpc"], 9))
+              for r in dwpc(g.links, g.anchors(), mp, stage=Stager(spark)).collect()}
+    assert lazy == staged and lazy
