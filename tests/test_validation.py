@@ -30,3 +30,12 @@ def test_reasons_in_order(spark):
     assert got["type"][1] == "type"
     assert got["mismatch"][1] == "mismatch"
     assert got["reversed"][:2] == (True, None)
+
+
+def test_unknown_kinds_get_loose_suggestions(spark):
+    from weft.plans.profile_jobs import unknown_kinds
+
+    got = {r["kind"]: (r["rows"], r["suggestion"]) for r in unknown_kinds(spark, data_dir("sf0.1")).collect()}
+    assert got["Pharmacologic Class"][1] == "PharmacologicClass"
+    assert all(s is None or s.lower() == k.replace(" ", "").lower() for k, (_, s) in got.items())
+    assert all(n > 0 for n, _ in got.values())
