@@ -23,3 +23,12 @@ def test_hop_scans_prune_by_type(spark):
     text = df._jdf.queryExecution().sparkPlan().toString()
     assert "PartitionFilters: [isnotnull(rel" in text and "(rel#" in text
     assert "PushedFilters: [IsNotNull(dst_kind), EqualTo(dst_kind,Gene)" in text or "EqualTo(dst_kind" in text
+
+
+def test_hop_scans_read_only_needed_columns(spark):
+    df = scoring.dwpc_cbgad(spark, data_dir("sf0.001"))
+    text = spark.sparkContext._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    link_schemas = [line for line in text.splitlines() if line.startswith("ReadSchema") and "rows" in line]
+    assert link_schemas
+    for line in link_schemas:
+        assert "src_deg_twice" not in line and "dst_deg_twice" not in line
