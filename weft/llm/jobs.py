@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weft.llm import chunk_bpe, extendible_sharding
+from weft.llm import chunk_bpe, extendible_sharding, suffix_matches
 
 #: Text bytes per shard.
 SHARD_BYTES = 32 * 1024 * 1024
@@ -38,3 +38,18 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents")
     sized = docs.select("doc_id", F.octet_length("text").alias("text_bytes"))
     return extendible_sharding.shard_rows(sized, ["doc_id"], "text_bytes", SHARD_BYTES)
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document lie in passages of benchmark items, and of which items."""
+    found = suffix_matches.find_matches(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    items = F.array_sort(F.array_distinct(F.col("hits.item")))
+    n_hit = suffix_matches.words_hit(F.col("hits")).cast("long")
+    return found.select(
+        "doc_id",
+        "n_words",
+        n_hit.alias("n_hit"),
+        F.size(items).cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", items), 256).alias("items_sha256"),
+        (F.size("hits") > 0).alias("contaminated"),
+    )
