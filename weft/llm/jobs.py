@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weft.llm import chunk_bpe, extendible_sharding, suffix_matches
+from weft.llm import chunk_bpe, extendible_sharding, language_id, secret_scan, suffix_matches, toxicity
+from weft.llm.learning_rows import held_out
 
 #: Text bytes per shard.
 SHARD_BYTES = 32 * 1024 * 1024
@@ -53,3 +54,34 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.concat_ws(",", items), 256).alias("items_sha256"),
         (F.size("hits") > 0).alias("contaminated"),
     )
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of the known patterns and all secret spans of every document."""
+    found = secret_scan.find_secrets(table(spark, folder, "documents").select("doc_id", "text"))
+
+    def of(kind: str) -> F.Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def joined(spans: F.Column) -> F.Column:
+        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+
+    known = F.filter("spans", lambda s: s["kind"] != "random")
+    digest = F.sha2(joined(known), 256).alias("base_sha256")
+    return found.select("doc_id", of("assign"), of("access"), of("hex"), digest, joined(F.col("spans")).alias("spans"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The predicted language of every document, learned from the rows that aren't held out."""
+    docs = table(spark, folder, "documents")
+    model = language_id.fit(docs.where(~held_out()))
+    labelled = language_id.predict(docs.select("doc_id", "text"), model)
+    return labelled.select("doc_id", held_out().alias("held_out"), "language.lang_pred", "language.score")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity score of every document, learned from the labels of rows that aren't held out."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    model = toxicity.fit(docs, table(spark, folder, "labels").where(~held_out()))
+    scored = toxicity.score_documents(docs, model).withColumn("score", F.col("toxicity.score"))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
