@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weft.llm import chunk_bpe, extendible_sharding, language_id, secret_scan, suffix_matches, toxicity
+from weft.llm import chunk_bpe, extendible_sharding, golay_simhash, language_id, secret_scan, suffix_matches, toxicity
 from weft.llm.learning_rows import held_out
 
 #: Text bytes per shard.
@@ -85,3 +85,10 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.fit(docs, table(spark, folder, "labels").where(~held_out()))
     scored = toxicity.score_documents(docs, model).withColumn("score", F.col("toxicity.score"))
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The SimHash of every document and the least id of the near-duplicates it is linked with."""
+    found = golay_simhash.near_duplicates(table(spark, folder, "documents"))
+    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return found.select("doc_id", digits.alias("fingerprint"), "component_id")
