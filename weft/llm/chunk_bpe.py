@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from weft.llm.arrow_text import list_column, slices, utf8_bytes
 
@@ -198,6 +199,6 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, text: str = "text", id_co
                     [batch.column(0)[first:last], ids, texts], [id_column, "token_ids", "decoded"]
                 )
 
-    kind = docs.select(id_column).schema[0].dataType.simpleString()
-    schema = f"`{id_column}` {kind}, token_ids array<int>, decoded string"
-    return docs.select(F.col(id_column), F.col(text).cast("string")).mapInArrow(batches, schema)
+    rows = docs.select(F.col(id_column), F.col(text).cast("string"))
+    added = T.StructType.fromDDL("token_ids array<int>, decoded string")
+    return rows.mapInArrow(batches, T.StructType(rows.schema.fields[:1] + added.fields))

@@ -217,3 +217,18 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id")
     names = grouped.groupBy("component").agg(F.min("least").alias("component_id"))
     named = stage(grouped.join(names, "component").select("fingerprint", "component_id"))
     return marked.join(named, "fingerprint").select(F.col("__id").alias(doc_id), "fingerprint", "component_id")
+
+
+def one_of_each(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+    """``docs`` with one row of every group of near-duplicates, the one with the least id.
+
+    Rows with equal ids are told apart by their text, and so are rows without id, which come first.
+    All columns stay.
+    """
+    key = F.struct(F.col(doc_id).alias("id"), F.xxhash64(text).alias("text"))
+    found = near_duplicates(docs.select(key.alias("__key"), text), text, "__key")
+    first = found.where("__key = component_id").select("__key.*").distinct()
+    chosen = docs[doc_id].eqNullSafe(first["id"]) & (F.xxhash64(docs[text]) == first["text"])
+    names = docs.columns
+    kept = docs.join(first, chosen, "left_semi").withColumns({"__id": F.col(doc_id), "__hash": F.xxhash64(text)})
+    return kept.dropDuplicates(["__id", "__hash"]).select(*names)

@@ -7,9 +7,23 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weft.llm import chunk_bpe, extendible_sharding, golay_simhash, language_id, secret_scan, suffix_matches, toxicity
+from weft.llm import (
+    chunk_bpe,
+    extendible_sharding,
+    golay_simhash,
+    language_id,
+    piecewise_hash,
+    secret_scan,
+    site_templates,
+    suffix_matches,
+    token_blocks,
+    toxicity,
+)
 from weft.llm.learning_rows import held_out
+from weft.session import new_folder
 
+#: The id that ends each document in token files.
+END_ID = 1
 #: Text bytes per shard.
 SHARD_BYTES = 32 * 1024 * 1024
 
@@ -92,3 +106,25 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     found = golay_simhash.near_duplicates(table(spark, folder, "documents"))
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     return found.select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = site_templates.extract_text(table(spark, folder, "pages"))
+    return pages.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
+
+
+def edited_document_likeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Piecewise fingerprints of every document and of an edited copy, with their likeness."""
+    compared = piecewise_hash.compare_with_edits(table(spark, folder, "documents"))
+    edited = F.sha2("edited_text", 256).alias("edited_sha256")
+    return compared.select("doc_id", "n_chars", edited, "fingerprint", "edited_fingerprint", "near_edited", "near_next")
+
+
+def token_file_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the token ids of all documents to compressed files and reports every document as read back."""
+    path = new_folder(spark, "token-ids")
+    token_blocks.write_token_files(table(spark, folder, "documents"), path, tokenizer("word_bpe_49k.json"), END_ID)
+    back = token_blocks.read_token_files(spark.read.schema(token_blocks.FRAMES).parquet(path))
+    n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
+    return back.select("doc_id", "start", n_tokens, token_blocks.id_checksums(F.col("token_ids")).alias("ids_crc32"))

@@ -20,6 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from weft.llm.arrow_text import slices, utf8_bytes
 from weft.session import Stager
@@ -177,13 +178,11 @@ def find_matches(
     place. Null and empty texts have no words and no hits, as have items without words or id. Repeated
     rows stay. Other columns are left out.
     """
-    kind = docs.select(doc_id).schema[0].dataType.simpleString()
     stage = Stager(docs.sparkSession)
-    out = docs.select(
-        F.col(doc_id), F.col(text).cast("string").alias("__text"), F.lit(0).cast("bigint").alias("n_words"), F.array().cast(HITS).alias("hits")
-    )
+    none = F.lit(0).cast("bigint").alias("n_words"), F.array().cast(HITS).alias("hits")
+    out = docs.select(F.col(doc_id), F.col(text).cast("string").alias("__text"), *none)
     names = out.columns
-    schema = f"`{doc_id}` {kind}, __text string, n_words bigint, hits {HITS}"
+    schema = T.StructType(out.schema.fields[:1] + T.StructType.fromDDL(f"__text string, n_words bigint, hits {HITS}").fields)
     blocks = item_blocks(items, item_id, item_text)
     block = next(blocks, [])
     while True:
@@ -222,3 +221,9 @@ def words_hit(hits: F.Column) -> F.Column:
         return F.struct((seen["n"] + new).alias("n"), F.greatest(seen["end"], end).alias("end"))
 
     return F.aggregate(hits, F.struct(F.lit(0).alias("n"), F.lit(0).alias("end")), add, lambda seen: seen["n"])
+
+
+def without_matches(docs: DataFrame, items: DataFrame, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` in which no test item occurs, with all their columns."""
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(text))
+    return find_matches(rows, items, doc_id="row", text=text).where(F.size("hits") == 0).select("row.*")

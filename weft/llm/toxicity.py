@@ -192,3 +192,10 @@ def score_documents(docs: DataFrame, model: ToxicityModel, text: str = "text") -
     score.__annotations__ = {"texts": pa.Array, "return": pa.Array}
     kind = "score double, offending array<struct<sentence:string,score:double>>"
     return docs.withColumn("toxicity", F.arrow_udf(score, kind)(F.col(text).cast("string")))
+
+
+def without_toxic(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+    """The rows of ``docs`` that score below one half, with all their columns."""
+    names = docs.columns
+    scored = score_documents(docs.withColumn("__text", F.col(text)), fit(docs, labels, text, doc_id), "__text")
+    return scored.where("toxicity.score < 0.5").select(*names)
