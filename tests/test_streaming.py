@@ -75,7 +75,7 @@ def test_replayed_batch_is_written_once(spark):
     df = spark.range(5)
     assert write_batch(df, root, 0) is True
     assert write_batch(df, root, 0) is False
-    assert committed_batches(spark, root) == [0]
+    assert list(committed_batches(spark, root)) == [0]
     assert spark.read.parquet(f"{root}/batch_id=0").count() == 5
 
 
@@ -100,3 +100,38 @@ def test_score_refresh_restart_matches_batch(spark, arrivals):
     want = [tuple(r) for r in score_metapaths(spark, stored, metapaths, "walk").collect()]
     ok, msg = same_multiset(got, want)
     assert ok, msg
+
+
+def test_replay_after_a_stopped_commit(spark, tmp_path):
+    from weft.streaming.batches import committed_batches, write_batch
+
+    root, df = str(tmp_path / "out"), spark.range(5)
+    write_batch(df, root, 0)
+    (marker,) = (tmp_path / "out").glob("batch_id=0/*/_SUCCESS")
+    marker.unlink()  # the files have been moved, but the commit was not completed
+    assert write_batch(df, root, 0) is True
+    assert spark.read.parquet(*committed_batches(spark, root).values()).count() == 5
+
+
+def test_ingest_of_a_folder_of_part_files(spark, data_root, tmp_path):
+    from weft.plans.stream_jobs import incremental_edge_ingest
+
+    source, copy = f"{data_root}/sf0.001", tmp_path / "tables"
+    for name in ("kg_nodes", "rel_vocabulary"):
+        spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{copy}/{name}.parquet")
+    spark.read.parquet(f"{source}/kg_edges.parquet").repartition(4).write.parquet(f"{copy}/kg_edges.parquet")
+    count = incremental_edge_ingest(spark, source).count()
+    assert count > 0
+    assert incremental_edge_ingest(spark, str(copy)).count() == count
+
+
+def test_scores_follow_changed_tables(spark, data_root, tmp_path):
+    from weft.plans.scoring import dwpc_cbgad
+
+    source, copy = f"{data_root}/sf0.001", tmp_path / "tables"
+    for name in ("kg_nodes", "rel_vocabulary", "kg_edges"):
+        spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{copy}/{name}.parquet")
+    paths = lambda: sum(r.path_count for r in dwpc_cbgad(spark, str(copy)).collect())
+    before = paths()
+    spark.read.parquet(f"{source}/kg_edges.parquet").write.mode("append").parquet(f"{copy}/kg_edges.parquet")
+    assert paths() > before > 0

@@ -9,7 +9,6 @@ from weft.metapath import Metapath
 from weft.vocabulary import KNOWN_KINDS
 
 REASONS = ("length", "empty", "kind", "type", "mismatch")
-MAX_CATALOG_ENTRIES = 100_000
 
 
 def validate_catalog(catalog: DataFrame, vocabulary: DataFrame) -> DataFrame:
@@ -73,9 +72,7 @@ def validate_catalog(catalog: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 def valid_metapaths(validation: DataFrame) -> dict[str, Metapath]:
     """The scorable entries as driver-side parameters; a catalog is a small fixed table."""
-    rows = validation.where("valid").select("metapath_id", "short_elements").limit(MAX_CATALOG_ENTRIES + 1).collect()
-    if len(rows) > MAX_CATALOG_ENTRIES:
-        raise ValueError(f"a metapath catalog may hold at most {MAX_CATALOG_ENTRIES} entries")
+    rows = validation.where("valid").select("metapath_id", "short_elements").collect()
     return {r["metapath_id"]: Metapath.parse(r["short_elements"]) for r in rows}
 
 

@@ -25,7 +25,10 @@ ANCHOR_KIND = "Compound"
 ANCHOR_NAMES = ("Valtorazine",)
 
 _LOCK = threading.Lock()
-_STORED: dict[tuple[str, str, str], StoredGraph] = {}
+_STORED: dict[tuple[str, ...], StoredGraph] = {}
+
+#: The tables that each kind of graph is built from.
+SOURCE_TABLES = {"files": ("kg_nodes", "kg_edges", "rel_vocabulary"), "property": ("db_nodes", "db_rels")}
 
 
 @dataclass(frozen=True)
@@ -64,12 +67,13 @@ def file_graph(spark: SparkSession, tables: str) -> Graph:
 
 
 def stored_graph(spark: SparkSession, tables: str, source: str = "files") -> StoredGraph:
-    """The stored graph of a table folder, written on first use in this application.
+    """The stored graph of a table folder, written on first use and again once its tables have changed.
 
     ``source='files'`` builds it from the node and edge files (text keys); ``'property'`` from
     the property-graph export (native ids, long type names).
     """
-    key = (spark.sparkContext.applicationId, tables.rstrip("/"), source)
+    version = TableFolder(spark, tables).version(SOURCE_TABLES[source])
+    key = (spark.sparkContext.applicationId, tables.rstrip("/"), source, version)
     with _LOCK:
         if key not in _STORED:
             graph = file_graph(spark, tables) if source == "files" else property_graph(TableFolder(spark, tables))
@@ -94,12 +98,7 @@ def standard_metapaths(spark: SparkSession, tables: str) -> dict[str, Metapath]:
     return reference_metapaths(folder.catalog, folder.vocabulary)
 
 
-MAX_VOCABULARY_ROWS = 100_000
-
-
 def long_names(spark: SparkSession, tables: str) -> dict[str, str]:
     """Short-to-long type names from the vocabulary, a small fixed table, as a driver-side parameter."""
-    rows = TableFolder(spark, tables).vocabulary.select("short_name", "long_name").limit(MAX_VOCABULARY_ROWS + 1).collect()
-    if len(rows) > MAX_VOCABULARY_ROWS:
-        raise ValueError(f"an edge-type vocabulary may hold at most {MAX_VOCABULARY_ROWS} rows")
+    rows = TableFolder(spark, tables).vocabulary.select("short_name", "long_name").collect()
     return {r["short_name"]: r["long_name"] for r in rows}

@@ -136,8 +136,10 @@ def dwpc_cbgdcrctd(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def resolve_metapath(spark: SparkSession, tables: str, metapath: str | Sequence[str]) -> Metapath:
-    """A metapath given as a catalog id or as an element list; long type names become short."""
+    """A metapath given as a standard or catalog id or as an element list; long type names become short."""
     if isinstance(metapath, str):
+        if metapath in STANDARD_METAPATHS:
+            return _standard(metapath)
         folder = TableFolder(spark, tables)
         entry = folder.catalog.where(F.col("metapath_id") == metapath)
         found = valid_metapaths(validate_catalog(entry, folder.vocabulary))
@@ -211,7 +213,9 @@ def catalog_dwpc_batch(spark: SparkSession, tables: str) -> DataFrame:
     out = new_folder(spark, "catalog-batch")
     validation = write_table(validate_catalog(folder.catalog, folder.vocabulary), f"{out}/validation")
     validation.where(~F.col("valid")).select("metapath_id", "reason").write.parquet(f"{out}/rejected")
-    scores = score_metapaths(spark, stored_graph(spark, tables), valid_metapaths(validation), "trail")
+    # The anchors are compounds, so metapaths that start elsewhere give no rows.
+    reachable = {mid: mp for mid, mp in valid_metapaths(validation).items() if mp.kinds[0] == ANCHOR_KIND}
+    scores = score_metapaths(spark, stored_graph(spark, tables), reachable, "trail")
     return write_table(scores, f"{out}/scores")
 
 

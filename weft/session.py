@@ -61,10 +61,14 @@ class Stager:
 
 
 def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Write ``df`` to a new parquet folder and return the table read back."""
+    """Write ``df`` to a new parquet folder and return the table read back.
+
+    Rows of a partitioned table are first rebalanced by its column: large values are spread over several
+    files, and small ones don't leave a file from every task.
+    """
     writer = df.write
     if partition_by:
-        writer = writer.partitionBy(partition_by)
+        writer = df.hint("rebalance", partition_by).write.partitionBy(partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -40,11 +42,24 @@ class TableFolder:
         return bind_by_position(self.table("kg_edges"), EDGE_COLUMNS, keep_rest=True)
 
     def edge_stream(self, max_files_per_trigger: int | None = None) -> DataFrame:
-        """The edge file read as a stream of arriving rows."""
-        reader = self.spark.readStream.schema(EDGE_STREAM_SCHEMA).option("pathGlobFilter", "kg_edges.parquet")
+        """The edge table, one file or a folder of part files, read as a stream of arriving rows."""
+        reader = self.spark.readStream.schema(EDGE_STREAM_SCHEMA)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        return reader.parquet(self.folder)
+        # A stream takes a plain path for a folder; a pattern that matches only this path may be a file too.
+        return reader.parquet(f"{self.path('kg_edges')[:-1]}[t]")
+
+    def version(self, names: tuple[str, ...]) -> str:
+        """A digest of the files of some tables, with their sizes and times, which changes when they do."""
+        jvm, conf = self.spark.sparkContext._jvm, self.spark.sparkContext._jsc.hadoopConfiguration()
+        seen = []
+        for name in names:
+            path = jvm.org.apache.hadoop.fs.Path(self.path(name))
+            files = path.getFileSystem(conf).listFiles(path, True)
+            while files.hasNext():
+                status = files.next()
+                seen.append(f"{status.getPath()}:{status.getLen()}:{status.getModificationTime()}")
+        return hashlib.sha256("\n".join(sorted(seen)).encode()).hexdigest()
 
     @property
     def vocabulary(self) -> DataFrame:

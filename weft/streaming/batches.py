@@ -1,13 +1,14 @@
 """Per-micro-batch output folders that make ``foreachBatch`` sinks exactly-once.
 
-Batch ``n`` writes ``<root>/batch_id=n``. A batch replayed after a restart finds the folder already
-committed (Spark's writer leaves ``_SUCCESS`` only on job commit) and is skipped, because a replay
-carries the same rows. Spark's default file committer publishes files only at job commit, so an
-interrupted write leaves nothing visible, and the replay simply writes the folder again.
+Every attempt at batch ``n`` writes a new folder ``<root>/batch_id=n/attempt=<id>``. Spark's writer leaves
+``_SUCCESS`` there only on job commit, and readers take one such folder per batch. So an attempt that
+was stopped at any point is never read, and a batch that is already committed is skipped on replay.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -17,30 +18,19 @@ def _fs_path(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs_path(spark, path)
-    return bool(fs.exists(p))
-
-
-def batch_path(root: str, batch_id: int) -> str:
-    return f"{root}/batch_id={batch_id}"
+def committed_batches(spark: SparkSession, root: str, batch_id: int | None = None) -> dict[int, str]:
+    """The committed folder of every batch under ``root``, or of one batch, by ascending batch id."""
+    fs, pattern = _fs_path(spark, f"{root}/batch_id={'*' if batch_id is None else batch_id}/attempt=*/_SUCCESS")
+    folders = sorted(str(status.getPath().getParent()) for status in fs.globStatus(pattern) or [])
+    found: dict[int, str] = {}
+    for folder in folders:
+        found.setdefault(int(folder.rsplit("/batch_id=", 1)[1].split("/")[0]), folder)
+    return dict(sorted(found.items()))
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> bool:
     """Write one micro-batch's rows once; returns False when the batch was already committed."""
-    target = batch_path(root, batch_id)
-    if exists(df.sparkSession, f"{target}/_SUCCESS"):
+    if committed_batches(df.sparkSession, root, batch_id):
         return False
-    df.write.mode("append").parquet(target)
+    df.write.parquet(f"{root}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
     return True
-
-
-def committed_batches(spark: SparkSession, root: str) -> list[int]:
-    """Ids of the committed batch folders under ``root``, ascending."""
-    fs, p = _fs_path(spark, f"{root}/batch_id=*/_SUCCESS")
-    statuses = fs.globStatus(p) or []
-    ids = []
-    for st in statuses:
-        name = st.getPath().getParent().getName()
-        ids.append(int(name.split("=", 1)[1]))
-    return sorted(ids)

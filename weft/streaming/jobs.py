@@ -20,7 +20,7 @@ from weft.operators.clean import EDGE_COLUMNS, normalize_rel_types, quarantine,
 from weft.operators.graph import Graph, build_vertices
 from weft.plans.context import store_graph
 from weft.session import new_folder
-from weft.streaming.batches import batch_path, committed_batches, exists, write_batch
+from weft.streaming.batches import committed_batches, write_batch
 
 CLEAN_COLUMNS = ("src_key", "rel", "dst_key", "src_kind", "dst_kind", "recorded_at")
 
@@ -83,10 +83,10 @@ def read_ingested(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 
 def _read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    ids = committed_batches(spark, root)
-    if not ids:
+    folders = committed_batches(spark, root)
+    if not folders:
         return spark.createDataFrame([], schema + ", batch_id int")
-    return spark.read.option("basePath", root).parquet(*[f"{root}/batch_id={i}" for i in ids])
+    return spark.read.option("basePath", root).parquet(*folders.values()).drop("attempt")
 
 
 def _endpoint_rows(edges: DataFrame) -> DataFrame:
@@ -154,7 +154,7 @@ def start_dwpc_refresh(stream: DataFrame, nodes: DataFrame, vocabulary: DataFram
             "src_key", "rel", "dst_key", "source", "recorded_at"
         )
         write_batch(clean, f"{paths.out}/edges", batch_id)
-        if not exists(spark, f"{batch_path(f'{paths.out}/scores', batch_id)}/_SUCCESS"):
+        if not committed_batches(spark, f"{paths.out}/scores", batch_id):
             edges = _read_batches(
                 spark, f"{paths.out}/edges",
                 "src_key string, rel string, dst_key string, source string, recorded_at timestamp",
@@ -169,7 +169,7 @@ def start_dwpc_refresh(stream: DataFrame, nodes: DataFrame, vocabulary: DataFram
 
 def read_published_scores(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """The newest committed score table."""
-    ids = committed_batches(spark, f"{paths.out}/scores")
-    if not ids:
+    folders = committed_batches(spark, f"{paths.out}/scores")
+    if not folders:
         return spark.createDataFrame([], "metapath string, source string, target string, path_count bigint, dwpc double")
-    return spark.read.parquet(f"{paths.out}/scores/batch_id={ids[-1]}")
+    return spark.read.parquet(folders[max(folders)])
