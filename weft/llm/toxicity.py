@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from weft.llm.arrow_text import slices, utf8_bytes
 from weft.llm.learning_rows import bounded_sample
+from weft.session import Stager
 
 BUCKETS = 2**20
 #: Labelled documents to learn from, at most.
@@ -92,24 +93,19 @@ class ToxicityModel:
         return -np.expm1(-(clean + self.unexplained)), doc, begins[used], ends, 1 / (1 + np.exp(-z))
 
 
-def fit_weights(toxic: np.ndarray, doc: np.ndarray, sentence: np.ndarray, bucket: np.ndarray) -> ToxicityModel:
-    """Fit to word occurrences, each with its document, its sentence (numbered over all) and its bucket."""
-    weights, rate = np.zeros(BUCKETS, np.float32), (toxic.sum() + 0.5) / (len(toxic) + 1)
-    pairs = np.unique(doc * BUCKETS + bucket)
-    pair_doc, pair_bucket = pairs // BUCKETS, pairs % BUCKETS
-    seen = np.bincount(pair_bucket, minlength=BUCKETS)
-    bad = np.bincount(pair_bucket, weights=toxic[pair_doc], minlength=BUCKETS)
-    expected = np.maximum(seen * rate, 1e-9)
-    chi = (bad - expected) ** 2 / (expected * (1 - rate))
-    chosen = np.flatnonzero((chi >= LEAST_CHI) & (seen >= LEAST_DOCUMENTS) & (bad > expected))
+def fit_weights(
+    toxic: np.ndarray, doc: np.ndarray, sentence: np.ndarray, bucket: np.ndarray, chosen: np.ndarray
+) -> ToxicityModel:
+    """Fit to the occurrences of the chosen words, each with its document, sentence and bucket.
+
+    Sentences are numbered over all documents; ``chosen`` has the sorted buckets that get a weight.
+    """
+    weights = np.zeros(BUCKETS, np.float32)
     if not len(chosen):
-        return ToxicityModel(weights, 0.0, float(-np.log1p(-rate)))
-    column = np.full(BUCKETS, -1)
-    column[chosen] = np.arange(len(chosen))
-    kept = column[bucket] >= 0
-    x, (used, place) = column[bucket[kept]], np.unique(sentence[kept], return_inverse=True)
+        return ToxicityModel(weights, 0.0, float(-np.log1p(-(toxic.sum() + 0.5) / (len(toxic) + 1))))
+    x, (used, place) = np.searchsorted(chosen, bucket), np.unique(sentence, return_inverse=True)
     owner = np.zeros(len(used), np.int64)
-    owner[place] = doc[kept]
+    owner[place] = doc
     # The parameters: word weights, the bias of a sentence, the log of the unexplained term.
     theta = np.append(np.ones(len(chosen)), [-2.0, np.log(0.02)])
     mean, square = np.zeros_like(theta), np.zeros_like(theta)
@@ -133,39 +129,73 @@ def _lower(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return utf8_bytes(pc.utf8_lower(pc.fill_null(texts.cast(pa.large_string()), "")))
 
 
+def _telling_words(rows: DataFrame) -> np.ndarray:
+    """Sorted buckets of the words that occur clearly more often in toxic documents."""
+
+    def count(stream):
+        for batch in stream:
+            data, offsets = _lower(batch.column(1))
+            toxic = batch.column(0).to_numpy()
+            for first, last in slices(offsets, SLICE_BYTES):
+                own = offsets[first : last + 1] - offsets[first]
+                start, bucket = words_of(data[offsets[first] : offsets[last]], own)
+                doc = np.searchsorted(own, start, side="right") - 1
+                # Each word counts once in a document; bucket -1 counts the documents.
+                pairs = np.unique(doc * BUCKETS + bucket)
+                bad = toxic[first + pairs // BUCKETS]
+                values, place = np.unique(pairs % BUCKETS, return_inverse=True)
+                columns = np.append(values, -1), np.append(np.bincount(place), last - first)
+                bad = np.append(np.bincount(place, weights=bad, minlength=len(values)), toxic[first:last].sum())
+                arrays = [pa.array(c.astype(np.int64)) for c in (*columns, bad)]
+                yield pa.RecordBatch.from_arrays(arrays, ["bucket", "seen", "bad"])
+
+    counts = rows.mapInArrow(count, "bucket bigint, seen bigint, bad bigint").groupBy("bucket")
+    counts = Stager(rows.sparkSession)(counts.agg(F.sum("seen").alias("seen"), F.sum("bad").alias("bad")))
+    documents = counts.where("bucket = -1").first()
+    if documents is None:
+        return np.zeros(0, np.int64)
+    rate = (documents["bad"] + 0.5) / (documents["seen"] + 1)
+    expected = F.col("seen") * rate
+    telling = (F.col("bad") > expected) & (F.pow(F.col("bad") - expected, 2) >= LEAST_CHI * expected * (1 - rate))
+    found = counts.where((F.col("bucket") >= 0) & (F.col("seen") >= LEAST_DOCUMENTS) & telling).select("bucket").collect()
+    return np.array(sorted(r["bucket"] for r in found), np.int64)
+
+
 def fit(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id: str = "doc_id", toxic: str = "toxic") -> ToxicityModel:
     """Learn from documents with a label, at most about ``SAMPLE_DOCUMENTS`` of them.
 
-    The sampled labels are few enough to send to every task, so the texts are not shuffled; their words
-    come to the driver as numbers. Of several labels of one document the highest counts. Rows without
-    id or label are left out.
+    The sampled labels are few enough to send to every task, so the texts are not shuffled. Only the
+    places of the words that tell toxic documents from others come to the driver, as numbers. Of several
+    labels of one document the highest counts. Rows without id or label are left out.
     """
     known = labels.where(F.col(toxic).isNotNull() & F.col(doc_id).isNotNull())
     known = known.groupBy(F.col(doc_id).alias("__id")).agg((F.max(toxic) > 0).cast("int").alias("__toxic"))
     sample = F.broadcast(bounded_sample(known, SAMPLE_DOCUMENTS, "__id"))
     rows = docs.select(F.col(doc_id).alias("__id"), F.col(text).cast("string").alias("__text")).join(sample, "__id")
+    rows = rows.select("__toxic", "__text")
+    chosen = _telling_words(rows)
 
-    def words(stream):
+    def places(stream):
         for batch in stream:
             data, offsets = _lower(batch.column(1))
             for first, last in slices(offsets, SLICE_BYTES):
                 own = offsets[first : last + 1] - offsets[first]
                 part = data[offsets[first] : offsets[last]]
                 start, bucket = words_of(part, own)
+                kept = np.isin(bucket, chosen)
+                start, bucket = start[kept], bucket[kept]
                 sentence = np.searchsorted(sentences_of(part, own), start, side="right")
                 ends = pa.array(np.searchsorted(start, own), pa.int32())
                 lists = [pa.ListArray.from_arrays(ends, pa.array(v.astype(np.int32))) for v in (sentence, bucket)]
                 yield pa.RecordBatch.from_arrays([batch.column(0)[first:last], *lists], ["toxic", "sentence", "bucket"])
 
-    table = rows.select("__toxic", "__text").mapInArrow(words, "toxic int, sentence array<int>, bucket array<int>").toArrow()
-    table = table.combine_chunks()
-    labels_, sentence, bucket = (
-        table.column(i).combine_chunks() if table.num_rows else pa.array([], table.schema.field(i).type) for i in range(3)
-    )
-    doc = np.repeat(np.arange(table.num_rows), pc.list_value_length(bucket).to_numpy(zero_copy_only=False))
+    table = rows.mapInArrow(places, "toxic int, sentence array<int>, bucket array<int>").toArrow()
+    labelled, sentence, bucket = (pa.concat_arrays(c.chunks) if c.num_chunks else pa.array([], c.type) for c in table.columns)
+    doc = np.repeat(np.arange(len(labelled)), pc.list_value_length(bucket).to_numpy(zero_copy_only=False))
     # Sentence numbers start anew in each slice; with the document they are unique.
     numbers = doc * 2**31 + sentence.flatten().to_numpy(zero_copy_only=False)
-    return fit_weights(labels_.to_numpy(zero_copy_only=False), doc, numbers, bucket.flatten().to_numpy().astype(np.int64))
+    places_ = bucket.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+    return fit_weights(labelled.to_numpy(zero_copy_only=False), doc, numbers, places_, chosen)
 
 
 def score_documents(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
