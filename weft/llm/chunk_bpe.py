@@ -31,7 +31,7 @@ WORD_END, CHUNK_END = b"\xff", b"\xfe"
 WORDS_PER_CHUNK = 256
 #: Entries kept per worker process; a full cache starts anew.
 KEPT_WORDS, KEPT_CHUNK_BYTES = 600_000, 48_000_000
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 #: The split pattern of byte-level BPE vocabularies, as the rank encoder takes it.
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 

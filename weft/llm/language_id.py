@@ -21,7 +21,7 @@ from weft.llm.learning_rows import bounded_sample
 BUCKETS = 2**15
 #: Labelled documents to learn from, at most.
 SAMPLE_DOCUMENTS = 40_000
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 500_000
 UNKNOWN = "und"
 
 

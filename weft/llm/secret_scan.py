@@ -17,6 +17,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -178,16 +179,18 @@ def redact_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     least = fit_limits(docs, text)
 
     def redact(texts: pa.Array) -> pa.Array:
-        out = texts.to_pylist()
+        # Only texts with a secret are built anew; the others stay in their Arrow buffer.
+        changed, new = np.zeros(len(texts), bool), []
         for i in suspects(*utf8_bytes(texts)):
-            whole, parts, done = out[i] or "", [], 0
+            whole, parts, done = texts[int(i)].as_py() or "", [], 0
             for start, _, end in scan(whole, least):
                 if start >= done:
                     parts += [whole[done:start], REDACTED]
                 done = max(done, end)
             if parts:
-                out[i] = "".join([*parts, whole[done:]])
-        return pa.array(out, pa.string())
+                changed[i] = True
+                new.append("".join([*parts, whole[done:]]))
+        return pc.replace_with_mask(texts, pa.array(changed), pa.array(new, texts.type))
 
     redact.__annotations__ = {"texts": pa.Array, "return": pa.Array}
     return docs.withColumn(text, F.arrow_udf(redact, "string")(F.col(text).cast("string")))

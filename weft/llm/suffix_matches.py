@@ -28,7 +28,7 @@ from weft.session import Stager
 #: On UTF-8 bytes with A-Z lower-cased: runs of ASCII digits and letters and of all that is not ASCII.
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 WINDOW_WORDS = 10
-SHARD_BYTES = 8_000_000
+SHARD_BYTES = 2_000_000
 #: Bytes of test text that one pass takes along.
 BLOCK_BYTES = 64_000_000
 

@@ -31,7 +31,7 @@ LEAST_CHI, LEAST_DOCUMENTS = 20.0, 5
 STEPS, RATE, SHRINK = 300, 0.1, 1e-3
 #: Sentences scored at least so high are reported as offending.
 OFFENDING = 0.5
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 500_000
 
 _LETTERS = np.zeros(256, np.uint8)
 _LETTERS[ord("a") : ord("z") + 1] = _LETTERS[0x80:] = 1
