@@ -11,7 +11,7 @@ from weft import Graph, Metapath
 from weft.operators.graph import anchor_nodes, symmetrize, typed_degrees
 from weft.operators.traverse import dwpc, dwpc_frontier, link_table
 from weft.plans import scoring
-from weft.plans.context import stored_graph
+from weft.plans.context import file_graph, stored_graph
 
 KINDS = {"c": "Compound", "g": "Gene", "d": "Disease"}
 TYPES = [("CbG", "c", "g"), ("CtD", "c", "d"), ("CrC", "c", "c"), ("DaG", "d", "g"), ("DrD", "d", "d")]
@@ -100,8 +100,8 @@ def test_trail_never_exceeds_walk(spark):
 def test_reversed_metapath_transposes_unanchored_scores(spark):
     g = stored_graph(spark, data_dir("sf0.01"))
     mp = Metapath.parse(("Compound", "CbG", "Gene", "DaG", "Disease"))
-    fwd = dwpc(g.links, g.anchors("Compound", None), mp)
-    back = dwpc(g.links, g.anchors("Disease", None), mp.reversed()).select(
+    fwd = dwpc(g.links(mp.rels), g.anchors("Compound", None), mp)
+    back = dwpc(g.links(mp.rels), g.anchors("Disease", None), mp.reversed()).select(
         F.col("target").alias("source"), F.col("source").alias("target"),
         F.col("path_count").alias("pc2"), F.col("dwpc").alias("d2"))
     joined = fwd.join(back, ["source", "target"], "full")
@@ -111,7 +111,7 @@ def test_reversed_metapath_transposes_unanchored_scores(spark):
 
 
 def test_degrees_sum_to_twice_the_rows(spark):
-    g = stored_graph(spark, data_dir("sf0.01")).graph
+    g = file_graph(spark, data_dir("sf0.01"))
     deg = typed_degrees(g.edges, "twice").groupBy("rel").agg(F.sum("degree").alias("d"))
     rows = g.edges.groupBy("rel").agg(F.count("*").alias("n"))
     assert deg.join(rows, "rel").where(F.col("d") != 2 * F.col("n")).count() == 0
@@ -122,8 +122,8 @@ def test_w_sweep_carries_one_score_per_exponent(spark):
     g = stored_graph(spark, data_dir("sf0.01"))
     mp = Metapath.parse(("Compound", "CbG", "Gene", "DaG", "Disease"))
     anchors = g.anchors()
-    multi = dwpc_frontier(g.links, anchors, mp, "trail", (0.2, 0.6)).select("source", "target", "dwpc_1")
-    single = dwpc(g.links, anchors, mp, 0.6).select("source", "target", "dwpc")
+    multi = dwpc_frontier(g.links(mp.rels), anchors, mp, "trail", (0.2, 0.6)).select("source", "target", "dwpc_1")
+    single = dwpc(g.links(mp.rels), anchors, mp, 0.6).select("source", "target", "dwpc")
     diff = multi.join(single, ["source", "target"]).where(F.abs(F.col("dwpc_1") - F.col("dwpc")) > 1e-12)
     assert diff.count() == 0
 
@@ -145,8 +145,8 @@ def test_sampling_at_rate_one_is_exact(spark):
 
     g = stored_graph(spark, data_dir("sf0.01"))
     mp = Metapath.parse(("Compound", "CbG", "Gene", "GpPW", "Pathway", "GpPW", "Gene", "DaG", "Disease"))
-    exact = {(r["source"], r["target"]): r["dwpc"] for r in dwpc(g.links, g.anchors(), mp).collect()}
-    est = estimate_dwpc(g.links, g.anchors(), mp, LinkSample(rate=1.0, replicates=2)).collect()
+    exact = {(r["source"], r["target"]): r["dwpc"] for r in dwpc(g.links(mp.rels), g.anchors(), mp).collect()}
+    est = estimate_dwpc(g.links(mp.rels), g.anchors(), mp, LinkSample(rate=1.0, replicates=2)).collect()
     assert {(r["source"], r["target"]) for r in est} == set(exact)
     assert all(abs(r["dwpc_estimate"] - exact[(r["source"], r["target"])]) < 1e-9 * exact[(r["source"], r["target"])]
                for r in est)
@@ -160,9 +160,9 @@ def test_sampled_total_is_within_its_standard_error(spark):
 
     g = stored_graph(spark, data_dir("sf0.01"))
     mp = Metapath.parse(("Compound", "CbG", "Gene", "GpPW", "Pathway", "GpPW", "Gene", "DaG", "Disease"))
-    exact = dwpc(g.links, g.anchors(), mp).agg(F.sum("dwpc")).first()[0]
+    exact = dwpc(g.links(mp.rels), g.anchors(), mp).agg(F.sum("dwpc")).first()[0]
     reps = 24
-    per = dwpc_frontier(g.links, g.anchors(), mp, "trail", (0.4,), sample=LinkSample(rate=0.5, replicates=reps, seed=5))
+    per = dwpc_frontier(g.links(mp.rels), g.anchors(), mp, "trail", (0.4,), sample=LinkSample(rate=0.5, replicates=reps, seed=5))
     totals = {r["replicate"]: r["t"] for r in per.groupBy("replicate").agg(F.sum("dwpc_0").alias("t")).collect()}
     values = [totals.get(i, 0.0) for i in range(reps)]
     mean = sum(values) / reps
@@ -177,7 +177,7 @@ def test_staged_frontiers_give_the_same_scores(spark):
     g = stored_graph(spark, data_dir("sf0.01"))
     mp = Metapath.parse(("Compound", "CbG", "Gene", "GpPW", "Pathway", "GpPW", "Gene", "DaG", "Disease"))
     lazy = {(r["source"], r["target"]): (r["path_count"], round(r["dwpc"], 9))
-            for r in dwpc(g.links, g.anchors(), mp).collect()}
+            for r in dwpc(g.links(mp.rels), g.anchors(), mp).collect()}
     staged = {(r["source"], r["target"]): (r["path_count"], round(r["dwpc"], 9))
-              for r in dwpc(g.links, g.anchors(), mp, stage=Stager(spark)).collect()}
+              for r in dwpc(g.links(mp.rels), g.anchors(), mp, stage=Stager(spark)).collect()}
     assert lazy == staged and lazy

@@ -54,15 +54,20 @@ class Graph:
         return typed_degrees(self.edges, self_loops)
 
 
+def node_vertices(nodes: DataFrame) -> DataFrame:
+    """One vertex per distinct key of the valid node rows."""
+    return nodes.groupBy("key").agg(F.min(F.struct("name", "kind")).alias("_nk")).select(
+        "key", F.col("_nk.name").alias("name"), F.col("_nk.kind").alias("kind"), F.lit(False).alias("placeholder")
+    )
+
+
 def build_vertices(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """One vertex per distinct valid node key, plus placeholders for unknown edge endpoints.
 
     Both sides are aggregated before they meet, so a key repeated in a third of all rows costs one
     partial-aggregate row per partition, not a hot shuffle partition.
     """
-    real = nodes.groupBy("key").agg(F.min(F.struct("name", "kind")).alias("_nk")).select(
-        "key", F.col("_nk.name").alias("name"), F.col("_nk.kind").alias("kind"), F.lit(False).alias("placeholder")
-    )
+    real = node_vertices(nodes)
     endpoints = edges.select(F.explode(F.array("src_key", "dst_key")).alias("key")).distinct()
     missing = endpoints.join(real.select("key"), "key", "left_anti")
     placeholders = missing.select(

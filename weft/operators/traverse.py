@@ -63,7 +63,7 @@ def collapsed_arcs(edges: DataFrame) -> DataFrame:
 
 
 def annotate_links(links: DataFrame, vertices: DataFrame) -> DataFrame:
-    """Attach both ends' kinds and typed degrees (``once`` and ``twice``) to collapsed arcs."""
+    """Attach both ends' kinds (null without a vertex) and typed degrees (``once``, ``twice``) to collapsed arcs."""
     loop_rows = F.when(F.col("src_key") == F.col("dst_key"), F.col("rows")).otherwise(F.lit(0))
     degrees = links.groupBy(F.col("src_key").alias("key"), "rel").agg(
         F.sum("rows").alias("deg_once"), F.sum(loop_rows).alias("loops")
@@ -278,16 +278,16 @@ def dwpc(
     return out.select("source", "target", "path_count", F.col("dwpc_0").alias("dwpc"))
 
 
-def list_paths(links: DataFrame, anchors: DataFrame, metapath: Metapath, mode: str = "walk") -> DataFrame:
-    """Every path instance as ``node_keys, rels``; paths over distinct identical rows are separate rows."""
+def routes(links: DataFrame, anchors: DataFrame, metapath: Metapath, mode: str = "trail", w: float = 0.4) -> DataFrame:
+    """Every vertex sequence ``v0 .. vK`` with a path, the number ``n`` of its paths, and the ``pdp`` of each."""
     _check_mode(mode)
     recurring = metapath.recurring_hops() if mode == "trail" else {}
-    state = anchors.select(F.col("key").alias("v0"), F.lit(1).cast("long").alias("n"))
+    state = anchors.select(F.col("key").alias("v0"), F.lit(1).cast("long").alias("n"), F.lit(1.0).alias("pdp"))
     for hop in range(metapath.hops):
         rel = metapath.rels[hop]
         step = hop_links(links, rel, metapath.kinds[hop], metapath.kinds[hop + 1]).select(
             F.col("src_key").alias(f"v{hop}"), F.col("dst_key").alias(f"v{hop + 1}"),
-            _multiplicity(mode).alias("_m"),
+            _multiplicity(mode).alias("_m"), _hop_weight(mode, [w])[0].alias("_w"),
         )
         joined = state.join(step, f"v{hop}")
         lo, hi = pair_low(f"v{hop}", f"v{hop + 1}"), pair_high(f"v{hop}", f"v{hop + 1}")
@@ -298,13 +298,22 @@ def list_paths(links: DataFrame, anchors: DataFrame, metapath: Metapath, mode: s
                 used = used + same.cast("long")
         factor = (F.col("_m") - used).cast("long")
         state = joined.withColumn("n", F.col("n") * factor).where(F.col("n") > 0).select(
-            *[f"v{i}" for i in range(hop + 2)], "n"
+            *[f"v{i}" for i in range(hop + 2)], "n", (F.col("pdp") * F.col("_w")).alias("pdp")
         )
-    return state.select(
-        F.array(*[f"v{i}" for i in range(metapath.hops + 1)]).alias("node_keys"),
-        F.array(*[F.lit(r) for r in metapath.rels]).alias("rels"),
-        F.explode(F.sequence(F.lit(1).cast("long"), F.col("n"))).alias("_copy"),
-    ).drop("_copy")
+    return state
+
+
+def node_keys(metapath: Metapath) -> Column:
+    """The vertex keys of a row of ``routes`` as a list."""
+    return F.array(*[f"v{i}" for i in range(metapath.hops + 1)])
+
+
+def list_paths(links: DataFrame, anchors: DataFrame, metapath: Metapath, mode: str = "walk") -> DataFrame:
+    """Every path instance as ``node_keys, rels``; paths over distinct identical rows are separate rows."""
+    rows = routes(links, anchors, metapath, mode).select(
+        node_keys(metapath).alias("node_keys"), F.array(*[F.lit(r) for r in metapath.rels]).alias("rels"), "n"
+    )
+    return repeated(rows, "n")
 
 
 def expand(links: DataFrame, frontier: DataFrame, rel: str, kind: str) -> DataFrame:
@@ -313,6 +322,18 @@ def expand(links: DataFrame, frontier: DataFrame, rel: str, kind: str) -> DataFr
         F.col("src_key").alias("cur"), "rel", F.col("dst_key").alias("nbr"), _multiplicity("walk").alias("_m")
     )
     joined = frontier.select(F.col("key").alias("cur")).join(step, "cur")
-    return joined.select(
-        "cur", "rel", "nbr", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_m"))).alias("_copy")
-    ).drop("_copy")
+    return repeated(joined.select("cur", "rel", "nbr", "_m"), "_m")
+
+
+def repeated(rows: DataFrame, count: str, slice_rows: int = 10_000) -> DataFrame:
+    """Every row as often as its column ``count`` says, without that column.
+
+    The copies of a row are dealt to the tasks in slices of ``slice_rows``, so that no task writes out a
+    hot pair alone and no list of its copies is ever held whole.
+    """
+    names = [c for c in rows.columns if c != count]
+    slices = rows.select("*", F.explode(F.sequence(F.lit(0), F.floor((F.col(count) - 1) / slice_rows))).alias("_slice"))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left = F.least(F.lit(slice_rows), F.col(count) - F.col("_slice") * slice_rows).cast("int")
+    dealt = slices.repartition(tasks, *names, "_slice")
+    return dealt.select(*names, F.explode(F.array_repeat(F.lit(0), left)).alias("_copy")).select(*names)

@@ -1,24 +1,26 @@
 """Shared inputs of the jobs over one table folder.
 
-The graph jobs share a stored graph: the vertex table, the clean edge rows and the link table
-(``weft.operators.traverse.link_table``), written once under the session's storage root and read
-back by every later job on the same folder in the same application. The link table is partitioned
-by type, so each hop reads the files of one type only.
+The scoring jobs share a stored graph: the vertex table and the link table
+(``weft.operators.traverse.link_table``), written under the session's storage root and read back by
+every later job on the same folder in the same application. Links are written for an edge type when
+a job first needs it, and partitioned by type, so each hop reads the files of one type only.
 """
 
 from __future__ import annotations
 
 import threading
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from weft.operators.graph import Graph, anchor_nodes
+from weft.operators.clean import normalize_rel_types, valid_edges, valid_nodes
+from weft.operators.graph import Graph, anchor_nodes, node_vertices
 from weft.operators.metapaths import reference_metapaths
 from weft.operators.traverse import annotate_links, collapsed_arcs
 from weft.metapath import Metapath
-from weft.session import new_folder, write_table
+from weft.session import new_folder, new_path, write_table
 from weft.sources.tables import TableFolder
 
 ANCHOR_KIND = "Compound"
@@ -31,33 +33,59 @@ _STORED: dict[tuple[str, ...], StoredGraph] = {}
 SOURCE_TABLES = {"files": ("kg_nodes", "kg_edges", "rel_vocabulary"), "property": ("db_nodes", "db_rels")}
 
 
-@dataclass(frozen=True)
 class StoredGraph:
-    """A graph whose vertex and link tables have been written and read back; ``edges`` stays lazy."""
+    """The written vertices of a graph, and its links, written per edge type when first asked for.
 
-    folder: str
-    vertices: DataFrame
-    edges: DataFrame
-    links: DataFrame
+    ``edges_of`` gives the clean edge rows of some types. Only these rows are read, collapsed and
+    annotated, so scoring a metapath costs what its own types hold, not what the whole graph does.
+    """
 
-    @property
-    def graph(self) -> Graph:
-        return Graph(self.vertices, self.edges)
+    def __init__(self, folder: str, vertices: DataFrame, edges_of: Callable[[list[str]], DataFrame]):
+        self.folder, self.vertices = folder, vertices
+        self._edges_of = edges_of
+        self._built: dict[str, str] = {}
+        self._schema: StructType | None = None
+        self._lock = threading.Lock()
 
     def anchors(self, kind: str = ANCHOR_KIND, names=ANCHOR_NAMES) -> DataFrame:
         return anchor_nodes(self.vertices, kind, names)
 
+    def links(self, rels: Iterable[str]) -> DataFrame:
+        """The link table of these edge types, partitioned by type."""
+        wanted = sorted(set(rels))
+        with self._lock:
+            if missing := [r for r in wanted if r not in self._built]:
+                # The collapsed arcs are written before their degrees are joined on: one aggregation, not three.
+                arcs = write_table(collapsed_arcs(self._edges_of(missing)), new_path(self.folder, "arcs"))
+                links, path = annotate_links(arcs, self.vertices), new_path(f"{self.folder}/links", "built")
+                links.hint("rebalance", "rel").write.partitionBy("rel").parquet(path)
+                self._schema = links.schema
+                self._built |= dict.fromkeys(missing, path)
+            paths = sorted({self._built[r] for r in wanted})
+        reader = self.vertices.sparkSession.read.schema(self._schema).option("basePath", f"{self.folder}/links")
+        return reader.parquet(*paths).select(*self._schema.names)
+
 
 def store_graph(graph: Graph, folder: str) -> StoredGraph:
-    """Write the vertex table and the link table of ``graph`` below ``folder``.
+    """Write the vertex table of ``graph`` below ``folder``; its links follow per type on first use."""
+    vertices = write_table(graph.vertices, f"{folder}/vertices")
+    return StoredGraph(folder, vertices, lambda rels: graph.edges.where(F.col("rel").isin(rels)))
+
 
-    The collapsed arcs are written before their degrees are joined on, so the one aggregation over
-    all edge rows runs once; the link table is partitioned by type for the hops.
+def store_rows(nodes: DataFrame, edges: DataFrame, vocabulary: DataFrame, folder: str) -> StoredGraph:
+    """The stored graph of raw node and edge rows, for scoring.
+
+    Placeholder vertices match no kind, so they are left out, and no pass over all edges is needed.
+    Types are looked up under their short and long names, so the filter reaches the scan.
     """
-    vertices = write_table(graph.vertices, f"{folder}/vertices")
-    arcs = write_table(collapsed_arcs(graph.edges), f"{folder}/arcs")
-    links = write_table(annotate_links(arcs, vertices), f"{folder}/links", partition_by="rel")
-    return StoredGraph(folder, vertices, graph.edges, links)
+    vertices = write_table(node_vertices(valid_nodes(nodes)), f"{folder}/vertices")
+    long = {r["short_name"]: r["long_name"] for r in vocabulary.select("short_name", "long_name").collect()}
+
+    def edges_of(rels: list[str]) -> DataFrame:
+        rows = valid_edges(edges).where(F.col("rel").isin(rels + [long[r] for r in rels if r in long]))
+        return normalize_rel_types(rows, vocabulary, "short")
+
+    return StoredGraph(folder, vertices, edges_of)
 
 
 def file_graph(spark: SparkSession, tables: str) -> Graph:
@@ -76,8 +104,11 @@ def stored_graph(spark: SparkSession, tables: str, source: str = "files") -> Sto
     key = (spark.sparkContext.applicationId, tables.rstrip("/"), source, version)
     with _LOCK:
         if key not in _STORED:
-            graph = file_graph(spark, tables) if source == "files" else property_graph(TableFolder(spark, tables))
-            _STORED[key] = store_graph(graph, new_folder(spark, f"graph-{source}"))
+            folder, out = TableFolder(spark, tables), new_folder(spark, f"graph-{source}")
+            if source == "files":
+                _STORED[key] = store_rows(folder.node_rows(), folder.edge_rows(), folder.vocabulary, out)
+            else:
+                _STORED[key] = store_graph(property_graph(folder), out)
         return _STORED[key]
 
 

@@ -24,7 +24,7 @@ from weft.operators.graph import (
     with_endpoint_kinds,
 )
 from weft.operators.traverse import expand as expand_op
-from weft.operators.traverse import list_paths
+from weft.operators.traverse import collapsed_arcs, list_paths, repeated
 from weft.functions import damped
 from weft.plans.context import ANCHOR_KIND, ANCHOR_NAMES, file_graph, stored_graph
 from weft.session import new_folder, write_table
@@ -151,33 +151,37 @@ def typed_degrees(spark: SparkSession, tables: str, self_loops: str = "twice") -
 def expand(spark: SparkSession, tables: str, rel: str = "CbG", kind: str = "Gene") -> DataFrame:
     """One typed hop from the anchors: one row per arc to a neighbour of the kind."""
     g = stored_graph(spark, tables)
-    return expand_op(g.links, g.anchors(), rel, kind)
+    return expand_op(g.links([rel]), g.anchors(), rel, kind)
 
 
 def match_walks(spark: SparkSession, tables: str, metapath: str = "CbGbCtD") -> DataFrame:
     """Every walk instance of a metapath from the anchors."""
     g = stored_graph(spark, tables)
-    return list_paths(g.links, g.anchors(), Metapath.parse(STANDARD_METAPATHS[metapath]), "walk")
+    mp = Metapath.parse(STANDARD_METAPATHS[metapath])
+    return list_paths(g.links(mp.rels), g.anchors(), mp, "walk")
 
 
 def match_trails(spark: SparkSession, tables: str, metapath: str = "CbGbCtD") -> DataFrame:
     """Every trail instance of a metapath from the anchors: no edge row used twice."""
     g = stored_graph(spark, tables)
-    return list_paths(g.links, g.anchors(), Metapath.parse(STANDARD_METAPATHS[metapath]), "trail")
+    mp = Metapath.parse(STANDARD_METAPATHS[metapath])
+    return list_paths(g.links(mp.rels), g.anchors(), mp, "trail")
 
 
 def arc_weights(spark: SparkSession, tables: str, w: float = DEFAULT_W) -> DataFrame:
     """Every arc with its hop weight, written for reuse across metapaths."""
-    g = stored_graph(spark, tables)
-    weights = g.links.select(
-        "src_key", "rel", "dst_key",
-        (damped("src_deg_twice", w) * damped("dst_deg_twice", w)).alias("weight"),
-        (F.col("rows") * F.when(F.col("src_key") == F.col("dst_key"), 2).otherwise(1)).alias("_m"),
+    folder, out = TableFolder(spark, tables), new_folder(spark, "arc-weights")
+    edges = normalize_op(valid_edges(folder.edge_rows()), folder.vocabulary, "short")
+    arcs = write_table(collapsed_arcs(edges), f"{out}/arcs")
+    loop = F.col("src_key") == F.col("dst_key")
+    copies = (F.col("rows") * F.when(loop, 2).otherwise(1)).alias("copies")
+    degrees = arcs.select("src_key", "rel", copies).groupBy("src_key", "rel").agg(F.sum("copies").alias("src_degree"))
+    weights = (
+        arcs.join(degrees, ["src_key", "rel"])
+        .join(degrees.select(F.col("src_key").alias("dst_key"), "rel", F.col("src_degree").alias("dst_degree")), ["dst_key", "rel"])
+        .select("src_key", "rel", "dst_key", (damped("src_degree", w) * damped("dst_degree", w)).alias("weight"), copies)
     )
-    stored = write_table(weights, new_folder(spark, "arc-weights"), partition_by="rel")
-    return stored.select(
-        "src_key", "rel", "dst_key", "weight", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_m"))).alias("_c")
-    ).drop("_c")
+    return repeated(write_table(weights, f"{out}/weights", partition_by="rel"), "copies")
 
 
 def export_graph(vertices: DataFrame, edges: DataFrame, out: str) -> tuple[str, str]:

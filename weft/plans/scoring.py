@@ -1,12 +1,12 @@
 """Scoring jobs: degree-weighted path counts from the anchor compounds over the stored graph.
 
 Every job runs on the link table of ``weft.plans.context.stored_graph``: degrees are computed once
-for all metapaths, each hop reads the link files of one type, and the frontier is written after
-every hop so the planner sees its real size.
+per edge type for all metapaths, and each hop reads the link files of one type.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,10 +56,11 @@ def score_metapaths(
     """
     anchors: dict[str, DataFrame] = {}
     parts = []
+    links = g.links(rel for mp in metapaths.values() for rel in mp.rels) if metapaths else None
     for mid, mp in metapaths.items():
         if mp.kinds[0] not in anchors:
             anchors[mp.kinds[0]] = _anchors(spark, g, names, stage, mp.kinds[0])
-        scores = dwpc_op(g.links, anchors[mp.kinds[0]], mp, w, mode, stage)
+        scores = dwpc_op(links, anchors[mp.kinds[0]], mp, w, mode, stage)
         parts.append(scores.select(F.lit(mid).alias("metapath"), *SCORE_COLUMNS))
     if not parts:
         return spark.createDataFrame([], "metapath string, source string, target string, path_count bigint, dwpc double")
@@ -73,7 +74,7 @@ def score_one(spark: SparkSession, tables: str, metapath: Metapath, mode: str =
               names: Sequence[str] | None = ANCHOR_NAMES, stage: Stager | None = None) -> DataFrame:
     """Scores of one metapath from the anchors: source, target, path_count, dwpc."""
     g = stored_graph(spark, tables)
-    return dwpc_op(g.links, _anchors(spark, g, names, stage, metapath.kinds[0]), metapath, w, mode, stage)
+    return dwpc_op(g.links(metapath.rels), _anchors(spark, g, names, stage, metapath.kinds[0]), metapath, w, mode, stage)
 
 
 def _standard(mid: str) -> Metapath:
@@ -242,9 +243,16 @@ def all_pairs_dwpc_features(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def walk_trail_gap(spark: SparkSession, tables: str) -> DataFrame:
-    """Anchor-target pairs whose walk and trail path counts differ, per standard metapath."""
+    """Anchor-target pairs whose walk and trail path counts differ, per standard metapath.
+
+    Counts can only differ where a type repeats or a self-loop may lie on the path, so the other
+    metapaths aren't scored.
+    """
     g = stored_graph(spark, tables)
-    metapaths = standard_metapaths(spark, tables)
+    metapaths = {
+        mid: mp for mid, mp in standard_metapaths(spark, tables).items()
+        if mp.recurring_hops() or any(a == b for a, b in itertools.pairwise(mp.kinds))
+    }
     walk = score_metapaths(spark, g, metapaths, "walk").select(
         "metapath", "source", "target", F.col("path_count").alias("walk_count"), F.col("dwpc").alias("walk_dwpc")
     )
@@ -263,7 +271,7 @@ def dwpc_w_sweep(spark: SparkSession, tables: str, metapath: str = "CbGaD", ws:
     """One traversal that carries a score per damping exponent, unpivoted to one row per w."""
     g = stored_graph(spark, tables)
     mp = _standard(metapath) if metapath in STANDARD_METAPATHS else resolve_metapath(spark, tables, metapath)
-    out = dwpc_frontier(g.links, _anchors(spark, g, ANCHOR_NAMES, None, mp.kinds[0]), mp, "trail", tuple(ws))
+    out = dwpc_frontier(g.links(mp.rels), _anchors(spark, g, ANCHOR_NAMES, None, mp.kinds[0]), mp, "trail", tuple(ws))
     per_w = F.array(*[F.struct(F.lit(float(w)).alias("w"), F.col(f"dwpc_{i}").alias("dwpc")) for i, w in enumerate(ws)])
     return out.select("source", "target", "path_count", F.inline(per_w)).select(
         "w", "source", "target", "path_count", "dwpc"
@@ -344,7 +352,7 @@ def sampled_dwpc_estimate(spark: SparkSession, tables: str, min_hops: int = 4,
     for mid, mp in standard_metapaths(spark, tables).items():
         if mp.hops < min_hops:
             continue
-        est = estimate_dwpc(g.links, g.anchors(mp.kinds[0]).select("key"), mp, sample)
+        est = estimate_dwpc(g.links(mp.rels), g.anchors(mp.kinds[0]).select("key"), mp, sample)
         parts.append(est.select(F.lit(mid).alias("metapath"), "*"))
     if not parts:
         return spark.createDataFrame([], "metapath string, source string, target string, path_count_estimate double, "

@@ -7,6 +7,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _LOCAL_ROOTS: dict[str, str] = {}
 
@@ -39,7 +40,12 @@ def storage_root(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A fresh, not yet existing folder name under the storage root."""
-    return f"{storage_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    return new_path(storage_root(spark), label)
+
+
+def new_path(folder: str, label: str) -> str:
+    """A fresh, not yet existing path below ``folder``."""
+    return f"{folder}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 class Stager:
@@ -64,11 +70,14 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> Da
     """Write ``df`` to a new parquet folder and return the table read back.
 
     Rows of a partitioned table are first rebalanced by its column: large values are spread over several
-    files, and small ones don't leave a file from every task.
+    files, and small ones don't leave a file from every task. Folder names can't tell an empty text from
+    a null, so the files are partitioned by a copy of the column, and it keeps its exact values itself.
     """
-    writer = df.write
-    if partition_by:
-        writer = df.hint("rebalance", partition_by).write.partitionBy(partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    if not partition_by:
+        df.write.parquet(path)
+        return df.sparkSession.read.parquet(path)
+    folder = f"{partition_by}_folder"
+    rows = df.withColumn(folder, F.col(partition_by)).hint("rebalance", partition_by)
+    rows.write.partitionBy(folder).parquet(path)
+    return df.sparkSession.read.schema(rows.schema).parquet(path).select(*df.columns)
 
