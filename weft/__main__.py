@@ -1,9 +1,14 @@
-"""Run one job over a folder of input tables and write its result.
+r"""Run one job over a folder of input tables and write its result.
 
     python -m weft JOB TABLES OUT [--format parquet|csv|json]
     spark-submit --py-files weft.zip weft/__main__.py JOB TABLES OUT
     python -m weft --list
 
+Score a graph held in two text files, for chosen names and metapaths:
+
+    python -m weft score-files NODES.csv EDGES.csv OUT --name Aspirin --w 0.4 \
+        --metapath "CbGaD=Compound CbG Gene DaG Disease"
+
 The session comes from the launcher (``spark-submit`` settings or ``SparkSession.builder``), so
 cluster, memory and ``spark.checkpoint.dir`` are set there.
 """
@@ -17,9 +22,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weft.plans import graph_jobs, profile_jobs, property_jobs, scoring, stream_jobs
+from weft.plans import explore_jobs, graph_jobs, profile_jobs, property_jobs, scoring, stream_jobs, treatment_jobs
+from weft.plans.file_scores import score_csv_files
+from weft.vocabulary import DEFAULT_W
 
-_MODULES = (graph_jobs, profile_jobs, property_jobs, scoring, stream_jobs)
+_MODULES = (explore_jobs, graph_jobs, profile_jobs, property_jobs, scoring, stream_jobs, treatment_jobs)
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -35,7 +42,36 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     return dict(sorted(found.items()))
 
 
+def _write(result: DataFrame, out: str, kind: str) -> None:
+    writer = result.write.option("header", "true") if kind == "csv" else result.write
+    writer.format(kind).save(out)
+
+
+def _score_files(argv: list[str]) -> int:
+    parser = argparse.ArgumentParser(prog="weft score-files", description="Score a graph held in two text files.")
+    parser.add_argument("nodes", help="node file: key, name, kind, with a header")
+    parser.add_argument("edges", help="edge file: source key, type, target key, with a header")
+    parser.add_argument("out", help="folder to write the scores to (must not exist)")
+    parser.add_argument("--name", action="append", required=True, help="name of an anchor; may be repeated")
+    parser.add_argument("--metapath", action="append", required=True, metavar="ID=ELEMENTS",
+                        help="an id and the kinds and types of a metapath, separated by spaces; may be repeated")
+    parser.add_argument("--w", type=float, default=DEFAULT_W, help="damping exponent")
+    parser.add_argument("--vocabulary", help="Parquet table of long and short type names")
+    parser.add_argument("--line-breaks", action="store_true", help="quoted values may hold line breaks")
+    parser.add_argument("--format", default="parquet", choices=("parquet", "csv", "json"))
+    args = parser.parse_args(argv)
+    metapaths = {mid: elements.split(" ") for mid, _, elements in (m.partition("=") for m in args.metapath)}
+    spark = SparkSession.builder.appName("weft score-files").getOrCreate()
+    vocabulary = spark.read.parquet(args.vocabulary) if args.vocabulary else None
+    scores = score_csv_files(spark, args.nodes, args.edges, args.name, metapaths, args.w, vocabulary, args.line_breaks)
+    _write(scores, args.out, args.format)
+    return 0
+
+
 def main(argv: list[str] | None = None) -> int:
+    argv = sys.argv[1:] if argv is None else argv
+    if argv[:1] == ["score-files"]:
+        return _score_files(argv[1:])
     parser = argparse.ArgumentParser(prog="weft", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?")
     parser.add_argument("tables", nargs="?", help="folder holding <table>.parquet inputs")
@@ -51,9 +87,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in available or not args.tables or not args.out:
         parser.error(f"give a job from --list, a tables folder and an output folder (job {args.job!r})")
     spark = SparkSession.builder.appName(f"weft {args.job}").getOrCreate()
-    result = available[args.job](spark, args.tables)
-    writer = result.write.option("header", "true") if args.format == "csv" else result.write
-    writer.format(args.format).save(args.out)
+    _write(available[args.job](spark, args.tables), args.out, args.format)
     return 0
 
 

@@ -57,7 +57,7 @@ class StoredGraph:
             if missing := [r for r in wanted if r not in self._built]:
                 # The collapsed arcs are written before their degrees are joined on: one aggregation, not three.
                 arcs = write_table(collapsed_arcs(self._edges_of(missing)), new_path(self.folder, "arcs"))
-                links, path = annotate_links(arcs, self.vertices), new_path(f"{self.folder}/links", "built")
+                links, path = annotate_links(arcs, self.vertices), new_path(f"{self.folder}/links", "built=links")
                 links.hint("rebalance", "rel").write.partitionBy("rel").parquet(path)
                 self._schema = links.schema
                 self._built |= dict.fromkeys(missing, path)
