@@ -22,11 +22,22 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weft.plans import explore_jobs, graph_jobs, profile_jobs, property_jobs, scoring, stream_jobs, treatment_jobs
+from weft.plans import (
+    explore_jobs,
+    graph_jobs,
+    permutation_jobs,
+    profile_jobs,
+    property_jobs,
+    scoring,
+    stream_jobs,
+    treatment_jobs,
+)
 from weft.plans.file_scores import score_csv_files
 from weft.vocabulary import DEFAULT_W
 
-_MODULES = (explore_jobs, graph_jobs, profile_jobs, property_jobs, scoring, stream_jobs, treatment_jobs)
+_MODULES = (
+    explore_jobs, graph_jobs, permutation_jobs, profile_jobs, property_jobs, scoring, stream_jobs, treatment_jobs,
+)
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
