@@ -10,7 +10,7 @@ from weft.llm import token_blocks as t
 def test_frames_give_back_their_ids():
     rng = np.random.default_rng(1)
     phrase = rng.integers(0, 49408, 50)
-    for ids in (np.zeros(0, int), np.array([65535]), rng.zipf(1.3, 5000) % 49408, np.tile(phrase, 60)):
+    for ids in (np.zeros(0, int), np.array([65535]), np.arange(65536), np.zeros(70_000, int), rng.zipf(1.3, 5000) % 49408, np.tile(phrase, 60)):
         frame = t.pack(ids)
         assert np.array_equal(t.unpack(frame), ids)
     assert len(frame) < 2 * len(ids) / 2  # repeated phrases cost under half of two bytes an id

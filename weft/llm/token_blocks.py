@@ -1,12 +1,13 @@
 """Token ids in compressed files: a context-mixing range coder over independent blocks.
 
-An id is coded bit by bit. Three adaptive models predict each bit: one from the bits before it, one with
-the previous id as well, one with the previous two. Their predictions are mixed with weights that
-follow each model's success, and the mix drives an arithmetic coder. Every block starts with a fresh
-model and carries its own checksum, so a damaged block is noticed and leaves the others readable.
+Every id is coded in one step. Two models guess it: one knows which id last followed the previous id, the
+other which followed the previous two. A third, without context, knows how often ids of each size occur.
+The guesses get shares of the coder's range by their past success, and the third model shares out the rest.
+Every block starts with fresh models and carries its own checksum, so a damaged block is noticed and
+leaves the others readable.
 
 A frame holds whole documents and up to about a million ids in blocks. All blocks of a frame are
-coded side by side in numpy, one bit of each at a time. Frames are rows of Parquet files, which any
+coded side by side in numpy, one id of each at a time. Frames are rows of Parquet files, which any
 Spark storage can hold.
 """
 
@@ -24,102 +25,161 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from weft.llm.arrow_text import utf8_bytes
+from weft.llm.arrow_text import slices, utf8_bytes
 
-ID_BITS = 16
 BLOCK_IDS, FRAME_IDS = 1024, 1_000_000
-MAGIC = b"IDB1"
-#: Counters per block and model; the speeds at which counters and weights adapt.
-COUNTERS, COUNTER_SHIFT, WEIGHT_RATE = 2**13, 4, 0.00002
-KEPT_WORDS = 600_000
+MAGIC = b"IDB2"
+#: Followers remembered per block and order, as a power of two.
+SLOT_BITS = 11
+#: Words whose ids a task keeps, and bytes of text that it splits at a time.
+KEPT_WORDS, SLICE_BYTES = 600_000, 1_000_000
 FRAMES = "part int, frame int, doc_ids array<bigint>, sizes array<int>, payload binary"
 
+#: Ids are grouped by size: 0, 1, 2, 3, 4-5, 6-7, 8-11, 12-15 and so on, each group with its first id and its bits.
+GROUP_FIRST = np.array([0, 1] + [2**k + half * 2 ** (k - 1) for k in range(1, 16) for half in (0, 1)], np.uint64)
+GROUP_BITS = np.array([0, 0] + [k - 1 for k in range(1, 16) for _ in (0, 1)], np.uint64)
+GROUPS = len(GROUP_FIRST)
+GROUP_OF = (np.searchsorted(GROUP_FIRST, np.arange(2**16, dtype=np.uint64), "right") - 1).astype(np.int64)
+#: Steps after which the shares of the groups are worked out anew, and the units that they share.
+GROUP_STEPS, GROUP_UNITS = 16, 1024
+WORD = np.uint64(32)
 
-@functools.lru_cache(maxsize=1)
-def _curves() -> tuple[np.ndarray, np.ndarray]:
-    """The logit of a 12-bit probability, and a 16-bit probability for a logit in 1/128ths from -12 to 12."""
-    p = (np.arange(4096) + 0.5) / 4096
-    back = 65536 / (1 + np.exp(-np.arange(-12 * 128, 12 * 128 + 1) / 128))
-    return np.log(p / (1 - p)).astype(np.float32), np.clip(np.rint(back), 32, 65536 - 32).astype(np.int64)
 
-
-class BitModel:
-    """The mixed prediction of the next bit in each of several blocks."""
+class IdModel:
+    """The mixed prediction of the next id in each of several blocks."""
 
     def __init__(self, blocks: int):
-        self.counters = np.full(3 * blocks * COUNTERS, 32768, np.int32)
-        self.base = (np.arange(3 * blocks) * COUNTERS).reshape(3, blocks)
-        self.weights = np.full((3, blocks), 0.4, np.float32)
-        self.context = np.zeros((3, blocks), np.uint32)
-        self.logit, self.chance = _curves()
-
-    def start_id(self, last: np.ndarray, before: np.ndarray) -> None:
-        self.context[1] = (last + 1).astype(np.uint32) * np.uint32(0x9E3779B1)
-        self.context[2] = self.context[1] ^ (before + 7).astype(np.uint32) * np.uint32(0x85EBCA77)
-
-    def predict(self, prefix: np.ndarray) -> np.ndarray:
-        mixed = (self.context + prefix.astype(np.uint32)) * np.uint32(0x2C1B3C6D)
-        self.at = self.base + (mixed >> np.uint32(19))
-        self.seen = self.counters[self.at]
-        self.inputs = self.logit[self.seen >> 4]
-        total = (self.inputs * self.weights).sum(axis=0)
-        self.p = self.chance[np.clip(total * 128, -1536, 1536).astype(np.int64) + 1536]
-        return self.p
-
-    def learn(self, bit: np.ndarray) -> None:
-        self.weights += self.inputs * ((bit * 65536 - self.p) * WEIGHT_RATE).astype(np.float32)
-        self.counters[self.at] = self.seen + ((bit * 65535 - self.seen) >> COUNTER_SHIFT)
-
-
-def _code(blocks: int, length: int, ids: np.ndarray | None, data: np.ndarray | None):
-    """Runs the coder over all blocks at once: writes ``ids`` (blocks, length), or reads them from ``data``."""
-    model = BitModel(blocks)
-    low, high = np.zeros(blocks, np.int64), np.full(blocks, 2**32 - 1, np.int64)
-    place, lanes = np.zeros(blocks, np.int64), np.arange(blocks)
-    out = np.zeros((blocks, length * 4 + 8), np.uint8) if data is None else np.zeros((blocks, length), np.int64)
-    if data is not None:
-        code = (data[:, :4].astype(np.int64) << np.array([24, 16, 8, 0])).sum(axis=1)
-        place += 4
-    last = before = np.zeros(blocks, np.int64)
-    for step in range(length):
-        model.start_id(last, before)
-        prefix = np.ones(blocks, np.int64)
-        for shift in range(ID_BITS - 1, -1, -1):
-            middle = low + ((high - low) >> 16) * model.predict(prefix)
-            bit = (ids[:, step] >> shift) & 1 if data is None else (code <= middle).astype(np.int64)
-            one = bit == 1
-            high, low = np.where(one, middle, high), np.where(one, low, middle + 1)
-            model.learn(bit)
-            prefix = prefix << 1 | bit
-            while len(same := np.flatnonzero((low ^ high) < 2**24)):
-                if data is None:
-                    out[same, place[same]] = high[same] >> 24
-                else:
-                    code[same] = (code[same] << 8 & 0xFFFFFFFF) | data[same, place[same]]
-                place[same] += 1
-                low[same] = low[same] << 8 & 0xFFFFFFFF
-                high[same] = high[same] << 8 & 0xFFFFFFFF | 255
-        last, before = prefix - 2**ID_BITS, last
-        if data is not None:
-            out[:, step] = last
-    if data is None:
-        for byte in range(4):
-            out[lanes, place + byte] = high >> (24 - 8 * byte) & 255
-        place += 4
-    return out, place
+        # A follower is an id and, from bit 16 on, how often it was right in a row: 0 (none known) to 3.
+        self.followers = np.zeros(2 * blocks << SLOT_BITS, np.int32)
+        self.base = (np.arange(2 * blocks) << SLOT_BITS).reshape(2, blocks)
+        self.success = np.tile(np.array([0, 8192, 32768, 49152], np.int32), 2 * blocks)
+        self.success_base = (np.arange(2 * blocks) * 4).reshape(2, blocks)
+        self.context = np.zeros((2, blocks), np.uint32)
+        self.lanes = np.arange(blocks) * GROUPS
+        self.counts = np.ones((blocks, GROUPS), np.int64)
+        self.bounds = np.zeros((blocks, GROUPS + 1), np.uint64)
+        self.count_groups(np.zeros((0, blocks), np.int32))
+
+    def predict(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Guesses after one and after two ids; where the share of the second, then that of both, ends (of 4096)."""
+        self.at = self.base + ((self.context * np.uint32(0x2C1B3C6D)) >> np.uint32(32 - SLOT_BITS))
+        known = self.followers[self.at]
+        self.guesses, self.streak = known & 0xFFFF, known >> 16
+        self.success_at = self.success_base + self.streak
+        self.seen = self.success[self.success_at]
+        after_one, after_two = np.clip(self.seen >> 4, 1, 3584)
+        both = 4096 - ((4096 - after_one) * (4096 - after_two) >> 12)
+        second = np.where(self.guesses[0] == self.guesses[1], both, after_two)
+        return self.guesses, second.astype(np.uint64), both.astype(np.uint64)
+
+    def learn(self, ids: np.ndarray) -> None:
+        right = self.guesses == ids
+        self.success[self.success_at] = self.seen + ((right * np.int32(65535) - self.seen) >> 4)
+        self.followers[self.at] = ids | np.where(right, np.minimum(self.streak + 1, 3), 1) << 16
+        one = (ids + 1).astype(np.uint32) * np.uint32(0x9E3779B1)
+        self.context[1] = one ^ (self.context[0] >> np.uint32(7))
+        self.context[0] = one
+
+    def count_groups(self, ids: np.ndarray) -> None:
+        """Takes the latest ``ids`` (steps, blocks) into the shares of the groups."""
+        self.counts += np.bincount((GROUP_OF[ids] + self.lanes).ravel(), minlength=self.counts.size).reshape(self.counts.shape)
+        widths = self.counts * (GROUP_UNITS - GROUPS) // self.counts[:1].sum() + 1
+        self.bounds[:, 1:] = widths.cumsum(axis=1)
+        self.bounds[:, -1] = GROUP_UNITS
+
+
+def _shares(in_second: np.ndarray, in_both: np.ndarray, second: np.ndarray, both: np.ndarray):
+    """Start and width of the share that holds each id."""
+    start = np.where(in_second, np.uint64(0), np.where(in_both, second, both))
+    return start, np.where(in_second, second, np.where(in_both, both, np.uint64(4096))) - start
+
+
+def encode_blocks(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Codes ``ids`` (steps, blocks); gives 32-bit words (words, blocks) and how many of them each block uses."""
+    steps, blocks = ids.shape
+    model = IdModel(blocks)
+    low, span = np.zeros(blocks, np.uint64), np.full(blocks, 2**64 - 1, np.uint64)
+    words, used = np.zeros((steps + 2, blocks), np.uint32), np.zeros(blocks, np.int64)
+    for step, own in enumerate(ids):
+        if step % GROUP_STEPS == 0 and step:
+            model.count_groups(ids[step - GROUP_STEPS : step])
+        guesses, second, both = model.predict()
+        in_one, in_two = guesses == own
+        start, width = _shares(in_two, in_one, second, both)
+        part = span >> np.uint64(12)
+        moved, span = low + start * part, width * part
+        rest = np.flatnonzero(~(in_one | in_two))
+        group = GROUP_OF[own[rest]]
+        part, first = span[rest] >> np.uint64(10), model.bounds[rest, group]
+        fine = (model.bounds[rest, group + 1] - first) * part >> GROUP_BITS[group]
+        moved[rest] += first * part + (own[rest].astype(np.uint64) - GROUP_FIRST[group]) * fine
+        span[rest] = fine
+        carried = np.flatnonzero(moved < low)
+        row = used[carried] - 1
+        while len(carried):
+            words[row, carried] += np.uint32(1)
+            over = words[row, carried] == 0
+            carried, row = carried[over], row[over] - 1
+        low = moved
+        short = np.flatnonzero(span < 2**32)
+        words[used[short], short] = low[short] >> WORD
+        used[short] += 1
+        low[short] <<= WORD
+        span[short] <<= WORD
+        model.learn(own)
+    lanes = np.arange(blocks)
+    words[used, lanes], words[used + 1, lanes] = low >> WORD, low & np.uint64(2**32 - 1)
+    return words, used + 2
+
+
+def decode_blocks(words: np.ndarray, steps: int) -> np.ndarray:
+    """The ids (steps, blocks) that ``encode_blocks`` has coded; ``words`` has two rows more than there are steps."""
+    blocks = words.shape[1]
+    model = IdModel(blocks)
+    code = words[0].astype(np.uint64) << WORD | words[1]
+    span, used = np.full(blocks, 2**64 - 1, np.uint64), np.full(blocks, 2)
+    ids = np.zeros((steps, blocks), np.int32)
+    for step in range(steps):
+        if step % GROUP_STEPS == 0 and step:
+            model.count_groups(ids[step - GROUP_STEPS : step])
+        guesses, second, both = model.predict()
+        part = span >> np.uint64(12)
+        in_two, in_both = code < second * part, code < both * part
+        start, width = _shares(in_two, in_both, second, both)
+        code -= start * part
+        span = width * part
+        own = np.where(in_two, guesses[1], guesses[0])
+        rest = np.flatnonzero(~in_both)
+        left, part = code[rest], span[rest] >> np.uint64(10)
+        unit = np.minimum(left // part, np.uint64(GROUP_UNITS - 1))
+        group = (model.bounds[rest, 1:] <= unit[:, None]).sum(axis=1)
+        first = model.bounds[rest, group]
+        fine = (model.bounds[rest, group + 1] - first) * part >> GROUP_BITS[group]
+        left -= first * part
+        # Only damaged words can point behind the end of a group.
+        inside = np.minimum(left // fine, (np.uint64(1) << GROUP_BITS[group]) - np.uint64(1))
+        code[rest], span[rest] = left - inside * fine, fine
+        own[rest] = GROUP_FIRST[group] + inside
+        short = np.flatnonzero(span < 2**32)
+        code[short] = code[short] << WORD | words[used[short], short]
+        used[short] += 1
+        span[short] <<= WORD
+        model.learn(own)
+        ids[step] = own
+    return ids
 
 
 def pack(ids: np.ndarray) -> bytes:
-    """A frame: magic, counts of ids and blocks, then size and checksum of each block, then the blocks."""
+    """A frame: magic, counts of ids and blocks, then words and checksum of each block, then the blocks."""
     length = min(BLOCK_IDS, max(1, len(ids)))
     blocks = -(-len(ids) // length)
-    padded = np.zeros(blocks * length, np.int64)
+    padded = np.zeros(blocks * length, np.int32)
     padded[: len(ids)] = ids
     padded = padded.reshape(blocks, length)
-    out, sizes = _code(blocks, length, padded, None) if blocks else (np.zeros((0, 0), np.uint8), np.zeros(0, np.int64))
+    words, sizes = encode_blocks(np.ascontiguousarray(padded.T))
     sums = [zlib.crc32(row.astype("<u4").tobytes()) for row in padded]
     head = np.array([len(ids), length, blocks, *sizes, *sums], "<u4").tobytes()
-    return MAGIC + head + b"".join(row[:size].tobytes() for row, size in zip(out, sizes, strict=True))
+    return MAGIC + head + b"".join(row[:size].astype("<u4").tobytes() for row, size in zip(words.T, sizes, strict=True))
 
 
 def unpack(frame: bytes) -> np.ndarray:
@@ -127,16 +187,14 @@ def unpack(frame: bytes) -> np.ndarray:
     if frame[:4] != MAGIC:
         raise ValueError("not a frame of token ids")
     count, length, blocks = np.frombuffer(frame, "<u4", 3, 4).tolist()
-    sizes, sums = np.frombuffer(frame, "<u4", 2 * blocks, 16).astype(np.int64).reshape(2, blocks)
-    if not blocks:
-        return np.zeros(0, np.int64)
-    data = np.zeros((blocks, int(sizes.max()) + 8), np.uint8)
+    sizes, sums = np.frombuffer(frame, "<u4", 2 * blocks, 16).reshape(2, blocks).tolist()
+    words = np.zeros((blocks, length + 2), np.uint32)
     at = 16 + 8 * blocks
-    for row, size in enumerate(sizes.tolist()):
-        data[row, :size] = np.frombuffer(frame, np.uint8, size, at)
-        at += size
-    ids, _ = _code(blocks, length, None, data)
-    for row, (own, crc) in enumerate(zip(ids, sums.tolist(), strict=True)):
+    for row, size in zip(words, sizes, strict=True):
+        row[:size] = np.frombuffer(frame, "<u4", size, at)
+        at += 4 * size
+    ids = np.ascontiguousarray(decode_blocks(np.ascontiguousarray(words.T), length).T)
+    for row, (own, crc) in enumerate(zip(ids, sums, strict=True)):
         if zlib.crc32(own.astype("<u4").tobytes()) != crc:
             raise ValueError(f"block {row} is damaged")
     return ids.ravel()[:count]
@@ -153,17 +211,15 @@ class WordIds:
         self.tokenizer.no_truncation()
         self.known: dict[bytes, bytes] = {}
 
-    def encode(self, text: bytes) -> bytes:
-        words, known = text.split(), self.known
-        try:
-            return b"".join(map(known.__getitem__, words))
-        except KeyError:
-            if len(known) > KEPT_WORDS:
-                known.clear()
-            new = list(set(words) - known.keys())
-            encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            known.update(zip(new, (array("i", e.ids).tobytes() for e in encoded), strict=True))
-            return b"".join(map(known.__getitem__, words))
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """The ids of each text as 32-bit integers; the new words of all texts go to the tokenizer at once."""
+        split = [text.split() for text in texts]
+        if len(self.known) > KEPT_WORDS:
+            self.known.clear()
+        new = list(set(itertools.chain.from_iterable(split)) - self.known.keys())
+        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
+        self.known.update(zip(new, (array("i", e.ids).tobytes() for e in encoded), strict=True))
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
 @functools.lru_cache(maxsize=2)
@@ -193,13 +249,16 @@ def write_token_files(
 
         for batch in stream:
             data, offsets = utf8_bytes(batch.column(1))
-            for name, (a, b) in zip(batch.column(0).to_pylist(), itertools.pairwise(offsets.tolist()), strict=True):
-                held.append(own.encode(data[a:b].tobytes()) + end)
-                names.append(name)
-                size += len(held[-1]) // 4
-                if size >= FRAME_IDS:
-                    yield frame()
-                    held, names, size = [], [], 0
+            all_names = batch.column(0).to_pylist()
+            for first, last in slices(offsets, SLICE_BYTES):
+                texts = [data[a:b].tobytes() for a, b in itertools.pairwise(offsets[first : last + 1].tolist())]
+                for name, ids in zip(all_names[first:last], own.encode(texts), strict=True):
+                    held.append(ids + end)
+                    names.append(name)
+                    size += len(held[-1]) // 4
+                    if size >= FRAME_IDS:
+                        yield frame()
+                        held, names, size = [], [], 0
         if held:
             yield frame()
 
