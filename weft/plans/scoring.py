@@ -235,10 +235,9 @@ def all_pairs_dwpc_features(spark: SparkSession, tables: str) -> DataFrame:
     metapaths = standard_metapaths(spark, tables)
     order = [m for m in STANDARD_METAPATHS if m in metapaths] + sorted(set(metapaths) - set(STANDARD_METAPATHS))
     scores = _all_compounds(spark, tables, metapaths)
-    wide = scores.groupBy("source", "target").pivot("metapath", order).agg(F.first("dwpc"))
-    features = wide.select(
-        "source", "target", *[F.coalesce(F.col(m), F.lit(0.0)).alias(f"dwpc_{m.lower()}") for m in order]
-    )
+    features = scores.groupBy("source", "target").agg(*[
+        F.sum(F.when(F.col("metapath") == m, F.col("dwpc")).otherwise(0.0)).alias(f"dwpc_{m.lower()}") for m in order
+    ])
     return write_table(features, new_folder(spark, "dwpc-features"))
 
 
