@@ -24,3 +24,29 @@ def test_main_text(spark):
     assert got[43][0].endswith("deep")
     assert got[50] == ["same words"] * 9
     assert s.extract_text(spark.createDataFrame([], "url string, html string")).count() == 0
+
+
+def texts(spark, pages):
+    """The main texts of pages of one host."""
+    rows = [(i, f"https://e.org/{i}", page) for i, page in enumerate(pages)]
+    found = s.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r.main_text for r in sorted(found, key=lambda r: r.page_id)]
+
+
+#: Made up for these tests, as are the pages.
+QUOTE = "The river rose by four metres in a single night, and nobody in the village had seen anything like it before."
+STORY = "Report {n} of the survey describes in detail how the water level has changed over the year at gauge {n}."
+
+
+def test_shared_paragraphs_stay_without_article(spark):
+    menu, notice = '<ul><li><a href="/">Home</a><li><a href="/n">News</a></ul>', "<div>Sale this week</div>"
+    legal = f"<div>{'All rights in these pages are reserved by the publisher. ' * 3}</div>"
+    page = "<body>{menu}<div><p>{story}</p>{quote}</div>{legal}</body>"
+    pages = []
+    for n in range(40):
+        shared = f"<p>{QUOTE}</p><p>So it was.</p>" if n < 10 else ""
+        parts = {"menu": menu + notice if n < 10 else "", "story": STORY.format(n=n), "quote": shared, "legal": legal}
+        pages.append(page.format(**parts))
+    got = texts(spark, pages)
+    assert got[3] == f"{STORY.format(n=3)}\n\n{QUOTE}\n\nSo it was."
+    assert got[30] == STORY.format(n=30)

@@ -1,7 +1,8 @@
 """Main text of web pages: what a site repeats on its pages is removed, and so is what isn't the article.
 
 Every element of a page is hashed with all it contains. Spark counts on how many pages of a host each
-such subtree occurs. Subtrees that recur on many pages are the site's template and are deleted.
+such subtree occurs. Subtrees that recur on many pages are the site's template and are deleted. Running text
+must recur on most pages for that, as articles of a site may share quotes, licences or whole paragraphs.
 Menus, adverts and the like that change from page to page are known by their element, role or class.
 """
 
@@ -19,6 +20,8 @@ from weft.session import Stager
 
 #: A subtree is part of a template on so many pages of a host at least, and on this share of them.
 LEAST_PAGES, LEAST_SHARE = 5, 0.02
+#: The share for running text, and the characters outside links that make a block running text.
+TEXT_SHARE, TEXT_CHARS = 0.5, 80
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>""", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
@@ -27,6 +30,8 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe"}
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
 ARTICLE = {"article", "main"}
+#: Elements that hold prose; short ones count as running text too where they stand among it.
+PROSE = set("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol li dl dt dd table tbody thead tr td th caption figure figcaption".split())
 #: Elements, and words in a class, id or role, that mark what isn't the article.
 ASIDE = set("nav footer aside form button select dialog menu object svg canvas audio video".split())
 ASIDE_WORDS = set(
@@ -37,11 +42,13 @@ ASIDE_WORDS = set(
 
 
 class Element:
-    __slots__ = ("tag", "names", "parts")
+    __slots__ = ("tag", "names", "parts", "text", "linked")
 
     def __init__(self, tag: str, names: str):
         self.tag, self.names = tag, names
         self.parts: list[str | Element] = []
+        #: Characters outside and inside links.
+        self.text = self.linked = 0
 
 
 def parse(page: str) -> Element:
@@ -82,25 +89,44 @@ def parse(page: str) -> Element:
 
 
 def subtree_hashes(root: Element) -> list[tuple[int, Element]]:
-    """The hashes of all blocks with text outside articles, over their tag, names and content."""
+    """The hashes of all blocks with text outside articles, over their tag, names and content.
+
+    Hashes of running text are odd, all others even.
+    """
     found = []
-    # A list of open elements instead of recursion, as pages may nest deeply.
-    open_ = [(root, iter(root.parts), xxhash.xxh64())]
+    # A list of open elements instead of recursion, as pages may nest deeply. Each has the blocks found directly in it.
+    open_ = [(root, iter(root.parts), xxhash.xxh64(), False, [])]
     while open_:
-        node, parts, seen = open_[-1]
+        node, parts, seen, in_link, blocks = open_[-1]
         part = next(parts, None)
         if isinstance(part, Element):
             if part.tag not in ARTICLE:
-                open_.append((part, iter(part.parts), xxhash.xxh64(f"{part.tag}|{part.names}|")))
+                part.text = part.linked = 0
+                open_.append((part, iter(part.parts), xxhash.xxh64(f"{part.tag}|{part.names}|"), in_link or part.tag == "a", []))
         elif part is not None:
-            seen.update(" ".join(part.split()))
+            text = " ".join(part.split())
+            seen.update(text)
+            if in_link:
+                node.linked += len(text)
+            else:
+                node.text += len(text)
         else:
             open_.pop()
             value = seen.intdigest() - 2**63
-            if node.tag and node.tag not in INLINE and node.tag not in ("html", "head", "body"):
-                found.append((value, node))
-            if open_:
-                open_[-1][2].update(value.to_bytes(8, "little", signed=True))
+            outer = open_[-1] if open_ else None
+            if outer:
+                outer[2].update(value.to_bytes(8, "little", signed=True))
+                outer[0].text += node.text
+                outer[0].linked += node.linked
+            if outer and node.tag in INLINE:
+                outer[4].extend(blocks)
+                continue
+            among_text = sum(block.text for _, block in blocks if block.tag in PROSE) >= TEXT_CHARS
+            for own, block in blocks:
+                running = block.text > block.linked and (block.text >= TEXT_CHARS or among_text and block.tag in PROSE)
+                found.append((own | 1 if running else own & ~1, block))
+            if outer and node.tag not in ("html", "head", "body") and node.text + node.linked:
+                outer[4].append((value, node))
     return found
 
 
@@ -165,7 +191,8 @@ def site_templates(pages: DataFrame, page_html: str, host: F.Column) -> DataFram
     counts = seen.groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_PAGES)
     counts = Stager(pages.sparkSession)(counts)
     totals = counts.where("subtree = 0").select("host", F.col("n").alias("pages"))
-    shared = counts.where("subtree != 0").join(totals, "host").where(F.col("n") >= LEAST_SHARE * F.col("pages"))
+    share = F.when(F.col("subtree") % 2 == 0, LEAST_SHARE).otherwise(TEXT_SHARE)
+    shared = counts.where("subtree != 0").join(totals, "host").where(F.col("n") >= share * F.col("pages"))
     return shared.groupBy("host").agg(F.collect_list("subtree").alias("templates"))
 
 
