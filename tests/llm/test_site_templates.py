@@ -50,3 +50,20 @@ def test_shared_paragraphs_stay_without_article(spark):
     got = texts(spark, pages)
     assert got[3] == f"{STORY.format(n=3)}\n\n{QUOTE}\n\nSo it was."
     assert got[30] == STORY.format(n=30)
+
+
+def test_site_furniture_inside_articles(spark):
+    menu = '<div class="x1"><a href="/">Home</a> <a href="/n">News</a></div>'
+    page = "<body><article><h1>Report {n}</h1>{menu}<p>{story}</p>{shared}{advert}<p>{legal}</p></article></body>"
+    legal = "This report is free to read because our members pay for it. Join them today and support us."
+    pages = []
+    for n in range(40):
+        shared = f"<p>{QUOTE}</p><p>So it was.</p>" if n < 10 else ""
+        advert = "<div>Boots at half price</div>" if n % 4 == 3 else ""
+        pages.append(page.format(n=n, menu=menu, story=STORY.format(n=n), shared=shared, advert=advert, legal=legal))
+    # Copies of one article with other adverts around it don't make its text a template.
+    pages += [f"<body><div>Advert {n}</div><article><p>{QUOTE * 2}</p></article></body>" for n in range(60)]
+    got = texts(spark, pages)
+    assert got[3] == f"Report 3\n\n{STORY.format(n=3)}\n\n{QUOTE}\n\nSo it was."
+    assert got[30] == f"Report 30\n\n{STORY.format(n=30)}"
+    assert got[50] == QUOTE * 2

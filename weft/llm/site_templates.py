@@ -30,7 +30,7 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe"}
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
 ARTICLE = {"article", "main"}
-#: Elements that hold prose; short ones count as running text too where they stand among it.
+#: Elements that hold prose; short ones count as running text too in articles and among running text.
 PROSE = set("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol li dl dt dd table tbody thead tr td th caption figure figcaption".split())
 #: Elements, and words in a class, id or role, that mark what isn't the article.
 ASIDE = set("nav footer aside form button select dialog menu object svg canvas audio video".split())
@@ -42,13 +42,14 @@ ASIDE_WORDS = set(
 
 
 class Element:
-    __slots__ = ("tag", "names", "parts", "text", "linked")
+    __slots__ = ("tag", "names", "parts", "text", "linked", "in_article")
 
     def __init__(self, tag: str, names: str):
         self.tag, self.names = tag, names
         self.parts: list[str | Element] = []
         #: Characters outside and inside links.
         self.text = self.linked = 0
+        self.in_article = tag in ARTICLE
 
 
 def parse(page: str) -> Element:
@@ -89,7 +90,7 @@ def parse(page: str) -> Element:
 
 
 def subtree_hashes(root: Element) -> list[tuple[int, Element]]:
-    """The hashes of all blocks with text outside articles, over their tag, names and content.
+    """The hashes of all blocks with text, over their tag, names and content.
 
     Hashes of running text are odd, all others even.
     """
@@ -100,9 +101,8 @@ def subtree_hashes(root: Element) -> list[tuple[int, Element]]:
         node, parts, seen, in_link, blocks = open_[-1]
         part = next(parts, None)
         if isinstance(part, Element):
-            if part.tag not in ARTICLE:
-                part.text = part.linked = 0
-                open_.append((part, iter(part.parts), xxhash.xxh64(f"{part.tag}|{part.names}|"), in_link or part.tag == "a", []))
+            part.in_article |= node.in_article
+            open_.append((part, iter(part.parts), xxhash.xxh64(f"{part.tag}|{part.names}|"), in_link or part.tag == "a", []))
         elif part is not None:
             text = " ".join(part.split())
             seen.update(text)
@@ -123,13 +123,24 @@ def subtree_hashes(root: Element) -> list[tuple[int, Element]]:
                 continue
             among_text = sum(block.text for _, block in blocks if block.tag in PROSE) >= TEXT_CHARS
             for own, block in blocks:
-                running = block.text > block.linked and (block.text >= TEXT_CHARS or among_text and block.tag in PROSE)
+                prose = block.tag in ARTICLE or block.tag in PROSE and (among_text or block.in_article)
+                running = block.text > block.linked and (block.text >= TEXT_CHARS or prose)
                 found.append((own | 1 if running else own & ~1, block))
             if outer and node.tag not in ("html", "head", "body") and node.text + node.linked:
                 outer[4].append((value, node))
     return found
 
 
+def page_subtrees(page: str) -> tuple[int, set[int]]:
+    """What tells a page from its copies, and the hashes of its subtrees.
+
+    Pages with the same article are copies of each other, whatever else is on them.
+    """
+    found = subtree_hashes(parse(page))
+    articles = [(block.text, value) for value, block in found if block.tag in ARTICLE and block.text >= TEXT_CHARS]
+    return max(articles)[1] if articles else xxhash.xxh64_intdigest(page) - 2**63, {value for value, _ in found}
+
+
 def is_aside(element: Element, in_article: bool) -> bool:
     if element.tag in ASIDE or element.tag == "head" or element.tag == "header" and not in_article:
         return True
@@ -178,9 +189,10 @@ def site_templates(pages: DataFrame, page_html: str, host: F.Column) -> DataFram
         for batch in stream:
             hosts, pages_, values = [], [], []
             for name, page in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                found = {value for value, _ in subtree_hashes(parse(page or ""))} | {0}
+                own, found = page_subtrees(page or "")
+                found.add(0)
                 hosts += [name] * len(found)
-                pages_ += [xxhash.xxh64_intdigest(page or "") - 2**63] * len(found)
+                pages_ += [own] * len(found)
                 values += found
             kinds = pa.string(), pa.int64(), pa.int64()
             columns = [pa.array(v, k) for v, k in zip((hosts, pages_, values), kinds, strict=True)]
