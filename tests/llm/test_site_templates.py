@@ -67,3 +67,17 @@ def test_site_furniture_inside_articles(spark):
     assert got[3] == f"Report 3\n\n{STORY.format(n=3)}\n\n{QUOTE}\n\nSo it was."
     assert got[30] == f"Report 30\n\n{STORY.format(n=30)}"
     assert got[50] == QUOTE * 2
+
+
+def test_names_of_wrappers():
+    def text(page):
+        return s.main_text(s.parse(page), set())
+
+    assert text(f'<body class="has-sidebar"><article class="post tag-search"><p>{QUOTE}</article>') == QUOTE
+    assert text(f'<html class="menu"><body class="sidebar"><main class="search"><p>{QUOTE}</main>') == QUOTE
+    assert text(f'<div class="content no-sidebar"><p>{QUOTE}</div><div class="box sidebar">Links</div>') == QUOTE
+    comments = f'<div class="comments"><article>{QUOTE}</article></div>'
+    story = f"<article><p>{QUOTE}</p><p>{QUOTE}</p></article>"
+    assert text(f'<div class="sidebar">{story}</div>{comments}') == f"{QUOTE}\n\n{QUOTE}"
+    for name in "ad-slot", "site-footer", "related-posts", "cookie_banner", "nav__item":
+        assert text(f'<p>{QUOTE}</p><div class="{name}">Other</div>') == QUOTE

@@ -32,17 +32,21 @@ INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins k
 ARTICLE = {"article", "main"}
 #: Elements that hold prose; short ones count as running text too in articles and among running text.
 PROSE = set("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol li dl dt dd table tbody thead tr td th caption figure figcaption".split())
-#: Elements, and words in a class, id or role, that mark what isn't the article.
+#: Elements, and names of a class, id or role, that mark what isn't the article.
 ASIDE = set("nav footer aside form button select dialog menu object svg canvas audio video".split())
-ASIDE_WORDS = set(
-    "ad ads advert advertisement sponsored promo nav navigation menu breadcrumb breadcrumbs sidebar footer contentinfo "
-    "banner complementary search cookie cookies consent notice popup modal newsletter subscribe share social related "
-    "comment comments".split()
+ASIDE_WORDS = (
+    "ads?|advert|advertisement|sponsored|promo|nav|navigation|menu|breadcrumbs?|sidebar|footer|contentinfo|banner|"
+    "complementary|search|cookies?|consent|notice|popup|modal|newsletter|subscribe|share|social|related|comments?"
+)
+#: A name must match as a whole: "ad-slot" and "site-footer" do, "no-sidebar" and "tag-search" describe something else.
+ASIDE_NAME = re.compile(
+    rf"(?:(?:site|page|main|top|post|article)[-_]+)?(?:{ASIDE_WORDS})"
+    rf"(?:[-_]+(?:{ASIDE_WORDS}|slot|box|bar|block|area|unit|widget|form|list|items?|links?|buttons?|icons?|posts|articles|stories))*"
 )
 
 
 class Element:
-    __slots__ = ("tag", "names", "parts", "text", "linked", "in_article")
+    __slots__ = ("tag", "names", "parts", "text", "linked", "in_article", "nested", "story")
 
     def __init__(self, tag: str, names: str):
         self.tag, self.names = tag, names
@@ -50,6 +54,8 @@ class Element:
         #: Characters outside and inside links.
         self.text = self.linked = 0
         self.in_article = tag in ARTICLE
+        #: Characters in articles inside this element, and one more than the longest article in it has of its own.
+        self.nested = self.story = 0
 
 
 def parse(page: str) -> Element:
@@ -114,7 +120,12 @@ def subtree_hashes(root: Element) -> list[tuple[int, Element]]:
             open_.pop()
             value = seen.intdigest() - 2**63
             outer = open_[-1] if open_ else None
+            if node.tag in ARTICLE:
+                node.story = max(node.story, node.text - node.nested + 1)
+                node.nested = node.text
             if outer:
+                outer[0].nested += node.nested
+                outer[0].story = max(outer[0].story, node.story)
                 outer[2].update(value.to_bytes(8, "little", signed=True))
                 outer[0].text += node.text
                 outer[0].linked += node.linked
@@ -141,15 +152,18 @@ def page_subtrees(page: str) -> tuple[int, set[int]]:
     return max(articles)[1] if articles else xxhash.xxh64_intdigest(page) - 2**63, {value for value, _ in found}
 
 
-def is_aside(element: Element, in_article: bool) -> bool:
+def is_aside(element: Element, in_article: bool, story: int) -> bool:
+    """Whether an element isn't part of the article. Names say nothing about what holds the page's longest article."""
     if element.tag in ASIDE or element.tag == "head" or element.tag == "header" and not in_article:
         return True
-    return bool(element.names) and not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", element.names))
+    if element.tag in ("html", "body") or element.tag in ARTICLE or story and element.story == story:
+        return False
+    return any(map(ASIDE_NAME.fullmatch, element.names.split()))
 
 
 def main_text(root: Element, templates: set[int]) -> str:
     """The text blocks of the page's articles, or of the whole page where it has none, joined by empty lines."""
-    gone = {id(node) for value, node in subtree_hashes(root) if value in templates} if templates else set()
+    gone = {id(node) for value, node in subtree_hashes(root) if value in templates}
     texts: dict[bool, list[str]] = {True: [], False: []}
     blocks: dict[bool, list[str]] = {True: [], False: []}
 
@@ -171,7 +185,7 @@ def main_text(root: Element, templates: set[int]) -> str:
                 end_block()
         elif part.tag == "br":
             texts[inside].append(" ")
-        elif id(part) not in gone and not is_aside(part, inside):
+        elif id(part) not in gone and not is_aside(part, inside, root.story):
             if part.tag not in INLINE:
                 end_block()
             open_.append((part, iter(part.parts), inside or part.tag in ARTICLE))
