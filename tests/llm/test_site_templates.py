@@ -81,3 +81,12 @@ def test_names_of_wrappers():
     assert text(f'<div class="sidebar">{story}</div>{comments}') == f"{QUOTE}\n\n{QUOTE}"
     for name in "ad-slot", "site-footer", "related-posts", "cookie_banner", "nav__item":
         assert text(f'<p>{QUOTE}</p><div class="{name}">Other</div>') == QUOTE
+
+
+def test_story_beside_teasers_in_articles():
+    teaser = '<article><h3><a href="/{n}">Another report {n}</a></h3><p>Read on.</p></article>'
+    story = f"<div><p>{QUOTE}</p><p>So it was.</p></div>"
+    page = story + "".join(teaser.format(n=n) for n in range(5))
+    assert s.main_text(s.parse(page), set()) == f"{QUOTE}\n\nSo it was."
+    short = "<article><p>All trains run again since this morning.</p></article><div><a href='/'>Start</a> Imprint</div>"
+    assert s.main_text(s.parse(short), set()) == "All trains run again since this morning."

@@ -162,34 +162,44 @@ def is_aside(element: Element, in_article: bool, story: int) -> bool:
 
 
 def main_text(root: Element, templates: set[int]) -> str:
-    """The text blocks of the page's articles, or of the whole page where it has none, joined by empty lines."""
+    """The text blocks of the page's articles, or of the rest where that holds more running text, joined by empty lines."""
     gone = {id(node) for value, node in subtree_hashes(root) if value in templates}
     texts: dict[bool, list[str]] = {True: [], False: []}
     blocks: dict[bool, list[str]] = {True: [], False: []}
+    linked, running = {True: 0, False: 0}, {True: 0, False: 0}
 
-    def end_block():
+    def end_block(tag: str):
         for inside, parts in texts.items():
             if block := " ".join(html.unescape("".join(parts)).split()):
                 blocks[inside].append(block)
+                own = len(block) - linked[inside]
+                if own > linked[inside] and (own >= TEXT_CHARS or tag in PROSE):
+                    running[inside] += own
             parts.clear()
+            linked[inside] = 0
 
-    open_ = [(root, iter(root.parts), False)]
+    # Each open element with the tag of the block that its text belongs to.
+    open_ = [(root, iter(root.parts), False, False, "")]
     while open_:
-        node, parts, inside = open_[-1]
+        node, parts, inside, in_link, block = open_[-1]
         part = next(parts, None)
         if isinstance(part, str):
             texts[inside].append(part)
+            if in_link:
+                linked[inside] += len(" ".join(html.unescape(part).split()))
         elif part is None:
             open_.pop()
             if node.tag not in INLINE:
-                end_block()
+                end_block(block)
         elif part.tag == "br":
             texts[inside].append(" ")
         elif id(part) not in gone and not is_aside(part, inside, root.story):
             if part.tag not in INLINE:
-                end_block()
-            open_.append((part, iter(part.parts), inside or part.tag in ARTICLE))
-    return "\n\n".join(blocks[True] or blocks[False])
+                end_block(block)
+            tag = block if part.tag in INLINE else part.tag
+            open_.append((part, iter(part.parts), inside or part.tag in ARTICLE, in_link or part.tag == "a", tag))
+    chosen = running[True] >= running[False]
+    return "\n\n".join(blocks[chosen] or blocks[not chosen])
 
 
 def site_templates(pages: DataFrame, page_html: str, host: F.Column) -> DataFrame:
