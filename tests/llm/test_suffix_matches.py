@@ -3,6 +3,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from weft.llm import jobs
 from weft.llm import suffix_matches as m
 
 
@@ -58,3 +59,13 @@ def test_empty_tables(spark):
     items = spark.createDataFrame([], "item_id long, text string")
     assert [tuple(r) for r in m.find_matches(docs, items).collect()] == [(1, 2, [])]
     assert m.find_matches(docs.limit(0), items).count() == 0
+
+
+def test_items_without_id(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "so one two three"), (2, "four five one two"), (3, "clean")], "doc_id long, text string")
+    items = spark.createDataFrame([(None, "one two"), (7, "four five")], "item_id long, text string")
+    assert [r.doc_id for r in m.without_matches(docs, items).collect()] == [3]
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    items.write.parquet(f"{tmp_path}/benchmark.parquet")
+    found = jobs.benchmark_overlap(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [(r.n_hit, r.n_items, r.contaminated) for r in found] == [(2, 0, True), (4, 1, True), (0, 0, False)]

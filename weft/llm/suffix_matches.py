@@ -42,7 +42,7 @@ class TestSuffixes:
 
     __test__ = False
 
-    def __init__(self, items: list[tuple[str, str]], window: int):
+    def __init__(self, items: list[tuple[str | None, str]], window: int):
         texts = [(item, words) for item, text in items if (words := words_of((text or "").encode()))]
         self.window = window
         self.items = [item for item, _ in texts]
@@ -125,11 +125,11 @@ def bisect(words, order, depth, wanted, low, high, right) -> np.ndarray:
     return low
 
 
-def item_blocks(items: DataFrame, item_id: str, text: str, limit: int = BLOCK_BYTES) -> Iterator[list[tuple[str, str]]]:
+def item_blocks(items: DataFrame, item_id: str, text: str, limit: int = BLOCK_BYTES) -> Iterator[list[tuple[str | None, str]]]:
     """Test items in blocks of about ``limit`` bytes, read one partition at a time."""
     block, size = [], 0
     for row in items.select(F.col(item_id).cast("string"), F.col(text).cast("string")).toLocalIterator():
-        if row[0] is None or not row[1]:
+        if not row[1]:
             continue
         block.append((row[0], row[1]))
         size += len(row[1].encode())
@@ -175,8 +175,8 @@ def find_matches(
 
     A hit gives the first word, the number of words that had to match (the window, or a whole item that is
     shorter), the item and the longest match of the item's text from there in the shard. Hits are sorted by
-    place. Null and empty texts have no words and no hits, as have items without words or id. Repeated
-    rows stay. Other columns are left out.
+    place. Null and empty texts have no words and no hits, as have items without words. Items without id are
+    searched too; their hits have a null item. Repeated rows stay. Other columns are left out.
     """
     stage = Stager(docs.sparkSession)
     none = F.lit(0).cast("bigint").alias("n_words"), F.array().cast(HITS).alias("hits")
