@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from weft.llm import (
     extendible_sharding,
     golay_simhash,
     language_id,
+    personal_data,
     piecewise_hash,
     secret_scan,
     site_templates,
@@ -70,19 +72,29 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def span_report(found: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    """Per document the number of spans of each of ``kinds``, a digest of these spans, and all spans as text."""
+
+    def joined(spans: F.Column) -> F.Column:
+        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+
+    def count(kind: str) -> F.Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    known = F.filter("spans", lambda s: s["kind"].isin(*kinds))
+    return found.select("doc_id", *map(count, kinds), F.sha2(joined(known), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+
+
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of the known patterns and all secret spans of every document."""
     found = secret_scan.find_secrets(table(spark, folder, "documents").select("doc_id", "text"))
+    return span_report(found, secret_scan.KINDS[:3])
 
-    def of(kind: str) -> F.Column:
-        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-
-    def joined(spans: F.Column) -> F.Column:
-        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
 
-    known = F.filter("spans", lambda s: s["kind"] != "random")
-    digest = F.sha2(joined(known), 256).alias("base_sha256")
-    return found.select("doc_id", of("assign"), of("access"), of("hex"), digest, joined(F.col("spans")).alias("spans"))
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of the known patterns and all spans of personal data of every document."""
+    found = personal_data.find_personal_data(table(spark, folder, "documents").select("doc_id", "text"))
+    return span_report(found, personal_data.KINDS[: personal_data.BASE])
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
