@@ -2,9 +2,11 @@
 
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import data_dir
+from weft.operators import graph
 from weft.plans import graph_jobs, profile_jobs
 
 
@@ -39,3 +41,11 @@ def test_edge_ids_match_node_ids_and_rows_are_distinct(spark):
     src = edges.join(nodes, edges.src_key == nodes.key).where(F.col("src") != F.col("id"))
     assert src.count() == 0
     assert edges.select("eid").distinct().count() == edges.count()
+
+
+def test_two_keys_with_one_id_fail(spark, monkeypatch):
+    keys = spark.createDataFrame([("a1",), ("a1",), ("b",)], "key string")
+    graph.assert_no_id_collision(keys)
+    monkeypatch.setattr(graph, "node_id", lambda key: F.length(key) * 0)
+    with pytest.raises(ValueError, match="is shared by keys 'a1' and 'b'"):
+        graph.assert_no_id_collision(keys)

@@ -6,6 +6,7 @@ import weft.plans.db_scoring_sql as D
 import weft.plans.reference_sql as R
 from tests.compare import data_dir, duckdb_rows, same_multiset
 from weft.plans import graph_jobs as G
+from weft.plans import network_jobs as N
 from weft.plans import profile_jobs as P
 from weft.plans import property_jobs as Q
 from weft.plans import scoring as S
@@ -25,6 +26,7 @@ SCORING = [
     (S.catalog_dwpc_batch, R.CATALOG_TRAIL_SCORES_SQL), (S.trail_batch, R.TRAIL_BATCH_SQL),
     (S.all_pairs_dwpc_features, R.ALL_PAIRS_FEATURES_SQL),
     (S.pushdown_variant_dwpc, D.PUSHDOWN_TRAIL_SCORES_SQL), (T.streaming_dwpc_refresh, R.WALK_BATCH_SQL),
+    (S.node_disjoint_dwpc, R.NODE_DISJOINT_SQL), (N.pathway_enrichment, R.PATHWAY_ENRICHMENT_SQL),
 ]
 
 TABLE_JOBS = [

@@ -3,6 +3,7 @@
 from weft.functions.columns import (
     damped,
     degree_product,
+    log_gamma,
     node_id,
     pair_high,
     pair_low,
@@ -10,4 +11,4 @@ from weft.functions.columns import (
     utc_day,
 )
 
-__all__ = ["damped", "degree_product", "node_id", "pair_high", "pair_low", "require_degree", "utc_day"]
+__all__ = ["damped", "degree_product", "log_gamma", "node_id", "pair_high", "pair_low", "require_degree", "utc_day"]

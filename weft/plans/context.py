@@ -108,16 +108,16 @@ def stored_graph(spark: SparkSession, tables: str, source: str = "files") -> Sto
             if source == "files":
                 _STORED[key] = store_rows(folder.node_rows(), folder.edge_rows(), folder.vocabulary, out)
             else:
-                _STORED[key] = store_graph(property_graph(folder), out)
+                _STORED[key] = store_graph(property_graph(folder.db_nodes, folder.db_rels), out)
         return _STORED[key]
 
 
-def property_graph(folder: TableFolder) -> Graph:
+def property_graph(nodes: DataFrame, rels: DataFrame) -> Graph:
     """The property-graph export as a graph keyed by native ids, kinds from the first label."""
-    vertices = folder.db_nodes.select(
+    vertices = nodes.select(
         F.col("id").alias("key"), "name", F.get("labels", 0).alias("kind"), F.lit(False).alias("placeholder")
     )
-    edges = folder.db_rels.select(
+    edges = rels.select(
         F.col("src").alias("src_key"), F.col("relationship").alias("rel"), F.col("dst").alias("dst_key")
     )
     return Graph(vertices, edges)

@@ -40,7 +40,7 @@ deg_once AS (SELECT a AS key, rel, count(*) AS degree FROM arcs_once GROUP BY a,
 
 
 def _paths_select(elements: tuple[str, ...], mode: str, anchor: str | None, w: float,
-                  group: str = "source_target") -> str:
+                  disjoint: bool = False) -> str:
     kinds, rels = elements[0::2], elements[1::2]
     arcs, deg = ("arcs_twice", "deg_twice") if mode == "walk" else ("arcs_once", "deg_once")
     joins = [f"FROM {arcs} h0", f"JOIN vertices v0 ON v0.key = h0.a AND v0.kind = '{kinds[0]}'"]
@@ -56,6 +56,8 @@ def _paths_select(elements: tuple[str, ...], mode: str, anchor: str | None, w: f
                     if rels[j] == rel:
                         joins[-1] += f" AND h{i}.eid <> h{j}.eid"
         joins.append(f"JOIN vertices v{i + 1} ON v{i + 1}.key = h{i}.b AND v{i + 1}.kind = '{kinds[i + 1]}'")
+        if disjoint:
+            joins[-1] += "".join(f" AND v{i + 1}.key <> v{j}.key" for j in range(i + 1))
         joins.append(f"JOIN {deg} da{i} ON da{i}.key = h{i}.a AND da{i}.rel = h{i}.rel")
         joins.append(f"JOIN {deg} db{i} ON db{i}.key = h{i}.b AND db{i}.rel = h{i}.rel")
         weights.append(f"pow(da{i}.degree, -{w}) * pow(db{i}.degree, -{w})")
@@ -73,9 +75,9 @@ def metapath_scores_sql(elements: tuple[str, ...], mode: str = "trail", anchor:
     return "WITH " + GRAPH_CTES + _paths_select(elements, mode, anchor, w)
 
 
-def _batch_sql(mode: str, anchor: str | None = "Valtorazine") -> str:
+def _batch_sql(mode: str, anchor: str | None = "Valtorazine", disjoint: bool = False) -> str:
     parts = [
-        f"SELECT '{mid}' AS metapath, * FROM ({_paths_select(el, mode, anchor, 0.4)})"
+        f"SELECT '{mid}' AS metapath, * FROM ({_paths_select(el, mode, anchor, 0.4, disjoint)})"
         for mid, el in STANDARD_METAPATHS.items()
     ]
     return "WITH " + GRAPH_CTES + "\nUNION ALL\n".join(parts)
@@ -95,6 +97,7 @@ DWPC_CBGDCRCTD_SQL = metapath_scores_sql(STANDARD_METAPATHS["CbGdCrCtD"])
 DWPC_ALL_PAIRS_SQL = metapath_scores_sql(STANDARD_METAPATHS["CtDrD"], anchor=None)
 WALK_BATCH_SQL = _batch_sql("walk")
 TRAIL_BATCH_SQL = _batch_sql("trail")
+NODE_DISJOINT_SQL = _batch_sql("trail", disjoint=True)
 
 DWPC_BY_NAME_SQL = (
     "WITH " + GRAPH_CTES + ", s AS (" + _paths_select(STANDARD_METAPATHS["CbGaD"], "walk", "Valtorazine", 0.4) + ")\n"
@@ -457,3 +460,29 @@ DISTINCT_NEIGHBOURS_SQL = (
     "SELECT dst_key, src_key FROM edges)\n"
     "SELECT key, count(DISTINCT nbr) FILTER (WHERE nbr <> key) AS neighbours FROM nb GROUP BY key"
 )
+
+# The chance is summed over all overlaps from the one found on.
+PATHWAY_ENRICHMENT_SQL = "WITH " + GRAPH_CTES + """,
+typed AS (SELECT DISTINCT a.a, a.rel, a.b, va.kind AS a_kind, vb.kind AS b_kind
+          FROM arcs_twice a JOIN vertices va ON va.key = a.a JOIN vertices vb ON vb.key = a.b),
+members AS (SELECT a AS gene, b AS pathway FROM typed WHERE rel = 'GpPW' AND a_kind = 'Gene' AND b_kind = 'Pathway'),
+bound AS (SELECT a AS compound, b AS gene FROM typed WHERE rel = 'CbG' AND a_kind = 'Compound' AND b_kind = 'Gene'
+          AND b IN (SELECT gene FROM members)),
+totals AS (SELECT count(DISTINCT gene) AS genes, count(DISTINCT pathway) AS pathways FROM members),
+found AS (
+    SELECT compound, pathway, count(*) AS overlap,
+           (SELECT count(*) FROM bound c WHERE c.compound = b.compound) AS compound_genes,
+           (SELECT count(*) FROM members p WHERE p.pathway = m.pathway) AS pathway_genes
+    FROM bound b JOIN members m USING (gene) GROUP BY compound, pathway),
+terms AS (SELECT *, unnest(range(overlap, least(compound_genes, pathway_genes) + 1)) AS k FROM found, totals),
+chances AS (
+    SELECT compound, pathway, overlap, compound_genes, pathway_genes, pathways, least(1.0, sum(exp(
+               lgamma(pathway_genes + 1) - lgamma(k + 1) - lgamma(pathway_genes - k + 1)
+               + lgamma(genes - pathway_genes + 1) - lgamma(compound_genes - k + 1)
+               - lgamma(genes - pathway_genes - compound_genes + k + 1)
+               - lgamma(genes + 1) + lgamma(compound_genes + 1) + lgamma(genes - compound_genes + 1)))) AS p_value
+    FROM terms WHERE genes - pathway_genes - compound_genes + k >= 0 GROUP BY ALL),
+numbered AS (SELECT *, p_value * pathways / row_number() OVER (PARTITION BY compound ORDER BY p_value, pathway) AS q FROM chances)
+SELECT compound, pathway, overlap, compound_genes, pathway_genes, p_value,
+       least(1.0, min(q) OVER (PARTITION BY compound ORDER BY p_value, pathway ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)) AS q_value
+FROM numbered"""

@@ -6,6 +6,7 @@ per edge type for all metapaths, and each hop reads the link files of one type.
 
 from __future__ import annotations
 
+import functools
 import itertools
 from collections.abc import Sequence
 
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from weft.metapath import Metapath
 from weft.operators.clean import invalid_rows
+from weft.operators.disjoint import disjoint_dwpc
 from weft.operators.metapaths import valid_metapaths, validate_catalog
 from weft.operators.topk import top_k_per_group
 from weft.operators.traverse import dwpc as dwpc_op
@@ -168,6 +170,17 @@ def trail_batch(spark: SparkSession, tables: str) -> DataFrame:
     return score_metapaths(spark, stored_graph(spark, tables), standard_metapaths(spark, tables), "trail")
 
 
+def node_disjoint_dwpc(spark: SparkSession, tables: str) -> DataFrame:
+    """The catalog's standard metapaths, scored over the paths that visit no node twice."""
+    g, metapaths = stored_graph(spark, tables), standard_metapaths(spark, tables)
+    links = g.links(rel for mp in metapaths.values() for rel in mp.rels)
+    parts = [
+        disjoint_dwpc(links, g.anchors(mp.kinds[0]).select("key"), mp, DEFAULT_W).select(F.lit(mid).alias("metapath"), *SCORE_COLUMNS)
+        for mid, mp in metapaths.items()
+    ]
+    return functools.reduce(DataFrame.unionByName, parts)
+
+
 def by_name(scores: DataFrame, vertices: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     """Scores summed per (source name, target name): vertices sharing a name merge."""
     names = vertices.select("key", "name")
