@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import functools
 import itertools
+import re
 import zlib
 from array import array
 
@@ -32,7 +33,12 @@ MAGIC = b"IDB2"
 #: Followers remembered per block and order, as a power of two.
 SLOT_BITS = 11
 #: Words whose ids a task keeps, and bytes of text that it splits at a time.
-KEPT_WORDS, SLICE_BYTES = 600_000, 1_000_000
+KEPT_WORDS, SLICE_BYTES = 500_000, 1_000_000
+#: Words that go to the tokenizer at once, in lines of so many, and how it marks the last token of a word.
+NEW_WORDS, LINE_WORDS, WORD_END = 20_000, 200, "</w>"
+#: Runs of Latin letters before white space or a mark, and all else that stands between white space.
+LETTERS = re.compile(rb"(?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])++")
+PIECE = re.compile(LETTERS.pattern + rb"(?=[\s.,;:!?]|\Z)|\S+")
 FRAMES = "part int, frame int, doc_ids array<bigint>, sizes array<int>, payload binary"
 
 #: Ids are grouped by size: 0, 1, 2, 3, 4-5, 6-7, 8-11, 12-15 and so on, each group with its first id and its bits.
@@ -201,7 +207,11 @@ def unpack(frame: bytes) -> np.ndarray:
 
 
 class WordIds:
-    """Ids of texts whose tokenizer never joins over white space; each distinct word is encoded once."""
+    """Ids of texts whose tokenizer never joins over white space, nor letters with the marks after them.
+
+    Each distinct piece of text is encoded once. New runs of letters go to the tokenizer as lines of many words, whose
+    ids are told apart by the tokens that end a word.
+    """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -209,17 +219,31 @@ class WordIds:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[n for token, n in vocabulary.items() if token.endswith(WORD_END)]] = True
         self.known: dict[bytes, bytes] = {}
 
+    def _learn(self, lines: list[list[bytes]]) -> None:
+        encoded = self.tokenizer.encode_batch_fast([b" ".join(line).decode() for line in lines], add_special_tokens=False)
+        for line, found in zip(lines, encoded, strict=True):
+            ids = np.array(found.ids, "<i4")
+            ends = 4 * np.flatnonzero(self.ends_word[ids]) + 4 if len(line) > 1 else np.array([4 * len(ids)])
+            raw = ids.tobytes()
+            self.known.update(zip(line, (raw[a:b] for a, b in itertools.pairwise([0, *ends.tolist()])), strict=True))
+
     def encode(self, texts: list[bytes]) -> list[bytes]:
-        """The ids of each text as 32-bit integers; the new words of all texts go to the tokenizer at once."""
-        split = [text.split() for text in texts]
+        """The ids of each text as 32-bit integers."""
+        split = [PIECE.findall(text) for text in texts]
         if len(self.known) > KEPT_WORDS:
             self.known.clear()
         new = list(set(itertools.chain.from_iterable(split)) - self.known.keys())
-        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.known.update(zip(new, (array("i", e.ids).tobytes() for e in encoded), strict=True))
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        for at in range(0, len(new), NEW_WORDS):
+            words, others = [], []
+            for piece in new[at : at + NEW_WORDS]:
+                (words if piece.isalpha() or LETTERS.fullmatch(piece) else others).append(piece)
+            self._learn([words[i : i + LINE_WORDS] for i in range(0, len(words), LINE_WORDS)] + [[piece] for piece in others])
+        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
 
 
 @functools.lru_cache(maxsize=2)
