@@ -35,7 +35,7 @@ def test_matches_equal_brute_force(spark, monkeypatch):
         monkeypatch.setattr(m.item_blocks, "__defaults__", (block,))
         got = m.find_matches(docs_df, items_df, window=4)
         got = got.withColumn("n", m.words_hit(F.col("hits"))).collect()
-        assert sorted((r.doc_id, r.n_words, r.n, sorted({h.item for h in r.hits})) for r in got) == want
+        assert sorted((r.doc_id, r.n_words, r.n, sorted(r.items)) for r in got) == want
 
 
 def test_suffix_array_is_sorted():
@@ -50,14 +50,14 @@ def test_suffix_array_is_sorted():
 def test_longest_match():
     tests = m.TestSuffixes([("i", "one two three four five")], 2)
     words = np.array([tests.numbers.get(w, 0) for w in b"zero two three four six".split()], np.int32)
-    suffix, position, needed, longest = tests.search(words)
-    assert (position.tolist(), longest.tolist()) == ([1, 2], [3, 2])
+    _, position, longest = tests.search(words)
+    assert dict(zip(position.tolist(), longest.tolist(), strict=True)) == {1: 3, 2: 2}
 
 
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     items = spark.createDataFrame([], "item_id long, text string")
-    assert [tuple(r) for r in m.find_matches(docs, items).collect()] == [(1, 2, [])]
+    assert [tuple(r) for r in m.find_matches(docs, items).collect()] == [(1, 2, [], [])]
     assert m.find_matches(docs.limit(0), items).count() == 0
 
 
@@ -69,3 +69,11 @@ def test_items_without_id(spark, tmp_path):
     items.write.parquet(f"{tmp_path}/benchmark.parquet")
     found = jobs.benchmark_overlap(spark, str(tmp_path)).orderBy("doc_id").collect()
     assert [(r.n_hit, r.n_items, r.contaminated) for r in found] == [(2, 0, True), (4, 1, True), (0, 0, False)]
+
+
+def test_shared_window_has_one_match_at_a_place(spark):
+    docs = spark.createDataFrame([(i, "x a b c d e y") for i in range(100)], "doc_id long, text string")
+    items = spark.createDataFrame([(i, f"a b c {'d e' if i == 7 else i}") for i in range(500)], "item_id long, text string")
+    found = m.find_matches(docs, items, window=3).collect()
+    # Item 7 also has the windows "b c d" and "c d e".
+    assert all([tuple(h) for h in r.hits] == [(1, 3, 5), (2, 3, 4), (3, 3, 3)] and len(r.items) == 500 for r in found)

@@ -60,7 +60,7 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document lie in passages of benchmark items, and of which items that have an id."""
     found = suffix_matches.find_matches(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
-    items = F.array_sort(F.array_compact(F.array_distinct(F.col("hits.item"))))
+    items = F.array_sort("items")
     n_hit = suffix_matches.words_hit(F.col("hits")).cast("long")
     return found.select(
         "doc_id",

@@ -2,7 +2,8 @@
 
 Each task cuts its documents into shards and builds a suffix array of every shard. The suffixes of the
 test items are searched in it by bisection, one word deeper at a time, which gives the longest
-verbatim match of each test suffix and the places of all matches that reach the window length.
+verbatim match of each test suffix and the places of all matches that reach the window length. A window
+that many items share is searched once and has one match at a place.
 
 Words that no test item contains end a match, so only suffixes that begin a run of test words long
 enough for the shortest window enter the array. Test items are handed to the tasks in blocks of
@@ -30,7 +31,7 @@ WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 WINDOW_WORDS = 10
 SHARD_BYTES = 2_000_000
 #: Bytes of test text that one pass takes along.
-BLOCK_BYTES = 64_000_000
+BLOCK_BYTES = 8_000_000
 
 
 def words_of(text: bytes) -> list[bytes]:
@@ -38,53 +39,86 @@ def words_of(text: bytes) -> list[bytes]:
 
 
 class TestSuffixes:
-    """All suffixes of a block of test items as word numbers from 1; 0 stands for any other word."""
+    """The windows of a block of test items as word numbers from 1; 0 stands for any other word.
+
+    A window is as long as wanted, or a whole item that is shorter. Each distinct window has its suffixes, the places
+    in the items where it begins, and the items themselves.
+    """
 
     __test__ = False
 
     def __init__(self, items: list[tuple[str | None, str]], window: int):
         texts = [(item, words) for item, text in items if (words := words_of((text or "").encode()))]
-        self.window = window
-        self.items = [item for item, _ in texts]
+        names = sorted({item for item, _ in texts if item is not None})
+        self.items = pa.array(names, pa.string())
         self.numbers = {w: n for n, w in enumerate(sorted({w for _, words in texts for w in words}), 1)}
         sizes = np.array([len(words) for _, words in texts], np.int64)
-        self.words = np.array([self.numbers[w] for _, words in texts for w in words] + [0], np.int32)
-        self.owner = np.repeat(np.arange(len(texts)), sizes)
-        ends = np.repeat(np.cumsum(sizes), sizes)
-        self.start = np.arange(len(self.owner))
-        self.length = ends - self.start
-        #: Words that a match needs: the window, or the whole item where it is shorter.
-        self.needed = np.minimum(window, np.repeat(sizes, sizes))
-        self.least = int(self.needed.min()) if len(texts) else 0
-
-    def search(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """(suffix, position, words that must match, longest match of the suffix) for every match."""
-        if not len(self.start):
-            return (np.zeros(0, np.int64),) * 4
-        order = suffix_array(words, self.least, int(self.length.max()))
-        low, high = np.zeros(len(self.start), np.int64), np.full(len(self.start), len(order))
-        longest, found = np.zeros(len(self.start), np.int64), []
-        live = np.arange(len(self.start))
+        self.words = np.array([self.numbers[w] for _, words in texts for w in words] + [0] * window, np.int32)
+        place = {name: n for n, name in enumerate(names)}
+        owner = np.repeat([place.get(item, -1) for item, _ in texts], sizes).astype(np.int64)
+        start, left = np.arange(len(owner)), np.repeat(np.cumsum(sizes), sizes) - np.arange(len(owner))
+        needed = np.minimum(window, np.repeat(sizes, sizes))
+        start = start[left >= needed]
+        contents = np.lib.stride_tricks.sliding_window_view(self.words, window)[start] * (np.arange(window) < needed[start, None])
+        contents = np.ascontiguousarray(contents).view(np.dtype((np.void, 4 * window))).ravel()
+        _, first, number = np.unique(contents, return_index=True, return_inverse=True)
+        #: One place and the number of words of each distinct window.
+        self.first, self.needed = start[first], needed[start[first]]
+        #: The suffixes by window, and where those of each window begin.
+        by_window = np.argsort(number, kind="stable")
+        self.suffix, self.window = start[by_window], number[by_window]
+        self.suffix_left = left[self.suffix]
+        #: The distinct items with an id of each window, and where they begin.
+        known = owner[self.suffix] >= 0
+        pairs = np.unique(self.window[known] * max(1, len(names)) + owner[self.suffix[known]])
+        of_window, self.item = np.divmod(pairs, max(1, len(names)))
+        self.item_begin = np.searchsorted(of_window, np.arange(len(self.first) + 1))
+        self.least, self.most = (int(self.needed.min()), int(sizes.max())) if len(texts) else (0, 0)
+
+    def search(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(window, position, longest match of an item from that window on) for every match."""
+        if not len(self.first):
+            return (np.zeros(0, np.int64),) * 3
+        order = suffix_array(words, self.least, self.most)
         padded = np.append(words, np.zeros(1, words.dtype))
-        for depth in range(int(self.length.max())):
-            live = live[self.length[live] > depth]
-            wanted = self.words[self.start[live] + depth]
-            low[live], high[live] = (
-                bisect(padded, order, depth, wanted, low[live], high[live], right) for right in (False, True)
-            )
-            live = live[low[live] < high[live]]
-            if not len(live):
-                break
-            longest[live] = depth + 1
-            full = live[self.needed[live] == depth + 1]
-            if len(full):
-                counts = high[full] - low[full]
-                inner = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-                found.append((np.repeat(full, counts), order[np.repeat(low[full], counts) + inner]))
-        if not found:
-            return (np.zeros(0, np.int64),) * 4
-        suffix, position = (np.concatenate(x) for x in zip(*found, strict=True))
-        return suffix, position, self.needed[suffix], longest[suffix]
+        low, high = np.zeros(len(self.first), np.int64), np.full(len(self.first), len(order))
+
+        def narrow(live, depth, starts, low, high):
+            wanted = self.words[starts[live] + depth]
+            low[live], high[live] = (bisect(padded, order, depth, wanted, low[live], high[live], right) for right in (False, True))
+            return live[low[live] < high[live]]
+
+        live = np.arange(len(self.first))
+        for depth in range(int(self.needed.max())):
+            ended = self.needed[live] <= depth
+            live = np.concatenate([live[ended], narrow(live[~ended], depth, self.first, low, high)])
+        found = np.sort(live)
+        # Only the suffixes of windows that were found are followed further.
+        longest = self.needed.copy()
+        live = np.flatnonzero(np.isin(self.window, found))
+        deep_low, deep_high, depths = low[self.window], high[self.window], self.needed[self.window]
+        depth = int(depths[live].min()) if len(live) else 0
+        while len(live):
+            waiting = live[depths[live] > depth]
+            live = live[(depths[live] <= depth) & (self.suffix_left[live] > depth)]
+            live = narrow(live, depth, self.suffix, deep_low, deep_high)
+            depth += 1
+            np.maximum.at(longest, self.window[live], depth)
+            live = np.concatenate([live, waiting])
+        counts = high[found] - low[found]
+        inner = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        window = np.repeat(found, counts)
+        return window, order[np.repeat(low[found], counts) + inner], longest[window]
+
+    def items_of(self, group: np.ndarray, window: np.ndarray, groups: int) -> pa.ListArray:
+        """The distinct items of the windows of each group."""
+        pairs = np.unique(group * len(self.first) + window)
+        group, window = np.divmod(pairs, max(1, len(self.first)))
+        counts = self.item_begin[window + 1] - self.item_begin[window]
+        inner = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        items = np.unique(np.repeat(group, counts) * max(1, len(self.items)) + self.item[np.repeat(self.item_begin[window], counts) + inner])
+        group, item = np.divmod(items, max(1, len(self.items)))
+        return pa.ListArray.from_arrays(pa.array(np.searchsorted(group, np.arange(groups + 1)), pa.int32()), self.items.take(pa.array(item)))
 
 
 def suffix_array(words: np.ndarray, least: int, most: int) -> np.ndarray:
@@ -140,26 +174,25 @@ def item_blocks(items: DataFrame, item_id: str, text: str, limit: int = BLOCK_BY
         yield block
 
 
-HITS = "array<struct<start:int,words:int,item:string,longest:int>>"
+HITS = "array<struct<start:int,words:int,longest:int>>"
 
 
-def _shard_hits(tests: TestSuffixes, raw: bytes, ends: list[int]) -> tuple[np.ndarray, pa.ListArray]:
-    """Word counts and sorted hits of the texts of one shard."""
+def _shard_hits(tests: TestSuffixes, raw: bytes, ends: list[int]) -> tuple[np.ndarray, pa.ListArray, pa.ListArray]:
+    """Word counts, sorted hits and distinct items of the texts of one shard."""
     shard, sizes = [], []
     for a, b in itertools.pairwise(ends):
         words = words_of(raw[a:b])
         sizes.append(len(words))
         shard += [np.fromiter(map(tests.numbers.get, words, itertools.repeat(0)), np.int32, len(words)), np.zeros(1, np.int32)]
     begin = np.cumsum([0] + [n + 1 for n in sizes])
-    suffix, position, needed, longest = tests.search(np.concatenate(shard))
-    order = np.lexsort((suffix, position))
-    suffix, position, needed, longest = (x[order] for x in (suffix, position, needed, longest))
+    window, position, longest = tests.search(np.concatenate(shard))
+    order = np.lexsort((window, position))
+    window, position, longest = (x[order] for x in (window, position, longest))
     doc = np.searchsorted(begin, position, side="right") - 1
-    item = pa.array(tests.items, pa.string()).take(pa.array(tests.owner[suffix], pa.int64()))
-    columns = [pa.array((position - begin[doc]).astype(np.int32)), pa.array(needed.astype(np.int32)), item]
-    hits = pa.StructArray.from_arrays([*columns, pa.array(longest.astype(np.int32))], ["start", "words", "item", "longest"])
+    columns = position - begin[doc], tests.needed[window] if len(window) else window, longest
+    hits = pa.StructArray.from_arrays([pa.array(c.astype(np.int32)) for c in columns], ["start", "words", "longest"])
     rows = pa.array(np.searchsorted(doc, np.arange(len(sizes) + 1)), pa.int32())
-    return np.array(sizes), pa.ListArray.from_arrays(rows, hits)
+    return np.array(sizes), pa.ListArray.from_arrays(rows, hits), tests.items_of(doc, window, len(sizes))
 
 
 def find_matches(
@@ -171,25 +204,26 @@ def find_matches(
     item_text: str = "text",
     window: int = WINDOW_WORDS,
 ) -> DataFrame:
-    """The id of every document row with ``n_words`` and ``hits``, the places where test items occur.
+    """The id of every document row with ``n_words``, ``hits``, the places where test items occur, and their ``items``.
 
     A hit gives the first word, the number of words that had to match (the window, or a whole item that is
-    shorter), the item and the longest match of the item's text from there in the shard. Hits are sorted by
-    place. Null and empty texts have no words and no hits, as have items without words. Items without id are
-    searched too; their hits have a null item. Repeated rows stay. Other columns are left out.
+    shorter) and the longest match of an item's text from there in the shard. Hits are sorted by place, and each
+    item is listed once. Null and empty texts have no words and no hits, as have items without words. Items without
+    id are searched too, but not listed. Repeated rows stay. Other columns are left out.
     """
     stage = Stager(docs.sparkSession)
-    none = F.lit(0).cast("bigint").alias("n_words"), F.array().cast(HITS).alias("hits")
+    none = F.lit(0).cast("bigint").alias("n_words"), F.array().cast(HITS).alias("hits"), F.array().cast("array<string>").alias("items")
     out = docs.select(F.col(doc_id), F.col(text).cast("string").alias("__text"), *none)
     names = out.columns
-    schema = T.StructType(out.schema.fields[:1] + T.StructType.fromDDL(f"__text string, n_words bigint, hits {HITS}").fields)
+    added = T.StructType.fromDDL(f"__text string, n_words bigint, hits {HITS}, items array<string>")
+    schema = T.StructType(out.schema.fields[:1] + added.fields)
     blocks = item_blocks(items, item_id, item_text)
     block = next(blocks, [])
     while True:
         following = next(blocks, None)
         out = out.mapInArrow(_search_pass(TestSuffixes(block, window), names, following is not None), schema)
         if following is None:
-            return out.select(doc_id, "n_words", "hits")
+            return out.select(doc_id, "n_words", "hits", "items")
         out, block = stage(out), following
 
 
@@ -202,12 +236,14 @@ def _search_pass(tests: TestSuffixes, names: list[str], keep_text: bool):
             for first, last in slices(offsets, SHARD_BYTES):
                 part = batch.slice(first, last - first)
                 raw = data[offsets[first] : offsets[last]].tobytes()
-                sizes, hits = _shard_hits(tests, raw, (offsets[first : last + 1] - offsets[first]).tolist())
+                sizes, hits, items = _shard_hits(tests, raw, (offsets[first : last + 1] - offsets[first]).tolist())
                 if pc.sum(pc.list_value_length(part.column(3))).as_py():
-                    both = [sorted(a + b, key=lambda h: h["start"]) for a, b in zip(part.column(3).to_pylist(), hits.to_pylist(), strict=True)]
-                    hits = pa.array(both, hits.type)
+                    earlier, own = part.column(3).to_pylist(), hits.to_pylist()
+                    hits = pa.array([sorted(a + b, key=lambda h: h["start"]) for a, b in zip(earlier, own, strict=True)], hits.type)
+                    earlier, own = part.column(4).to_pylist(), items.to_pylist()
+                    items = pa.array([sorted({*a, *b}) for a, b in zip(earlier, own, strict=True)], items.type)
                 text = part.column(1) if keep_text else pa.nulls(len(part), pa.string())
-                yield pa.RecordBatch.from_arrays([part.column(0), text, pa.array(sizes, pa.int64()), hits], names)
+                yield pa.RecordBatch.from_arrays([part.column(0), text, pa.array(sizes, pa.int64()), hits, items], names)
 
     return batches
 
@@ -224,6 +260,9 @@ def words_hit(hits: F.Column) -> F.Column:
 
 
 def without_matches(docs: DataFrame, items: DataFrame, text: str = "text") -> DataFrame:
-    """The rows of ``docs`` in which no test item occurs, with all their columns."""
+    """The rows of ``docs`` in which no test item occurs, with all their columns.
+
+    Rows with null and empty texts stay, and repeated rows stay or go together.
+    """
     rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(text))
     return find_matches(rows, items, doc_id="row", text=text).where(F.size("hits") == 0).select("row.*")
