@@ -1,3 +1,5 @@
+import time
+
 from weft.llm import site_templates as s
 
 ARTICLE = '<article class="post"><header><h1>Title {n}</h1></header><p>Text &amp;amp; more<br>of   <b>page {n}\n<p>Next {n}</article>'
@@ -90,3 +92,30 @@ def test_story_beside_teasers_in_articles():
     assert s.main_text(s.parse(page), set()) == f"{QUOTE}\n\nSo it was."
     short = "<article><p>All trains run again since this morning.</p></article><div><a href='/'>Start</a> Imprint</div>"
     assert s.main_text(s.parse(short), set()) == "All trains run again since this morning."
+
+
+def test_form_around_the_page_and_broken_attributes():
+    def text(page):
+        return s.main_text(s.parse(page), set())
+
+    assert text(f"<body><form action='/'><div><p>{QUOTE}</p></div><input value=x></form>") == QUOTE
+    assert text(f"<article><p>{QUOTE}</p><form>Write to us: <input></form></article>") == QUOTE
+    assert text(f"<article><p title=it's>{QUOTE}</p><p class='x' title = \"a>b\">it's</p></article>") == f"{QUOTE}\n\nit's"
+    assert text(f'<article><p>{QUOTE}</p><p class="notice">{QUOTE}</p><div class="notice">Closed</div></article>') == f"{QUOTE}\n\n{QUOTE}"
+    for name in "comments-section", "reader-comments", "header", "site-header", "ad-container":
+        assert text(f'<div><p>{QUOTE}</p></div><div class="{name}"><p>Other</p></div>') == QUOTE
+    comment = f'<article class="comment"><p>{QUOTE * 3}</p></article>'
+    assert text(f"<div><p>{QUOTE}</p></div>{comment}") == QUOTE
+    assert text(f'<div><p>{QUOTE}</p></div><div class="comments">{comment.replace("comment", "entry")}</div>') == QUOTE
+
+
+def test_near_copies_of_an_article_keep_their_text(spark):
+    page = "<body><article><h1>{n} rivers</h1><p>{quote}</p><p>{story} Again and again.</p></article></body>"
+    assert texts(spark, [page.format(n=n, quote=QUOTE, story=STORY.format(n=1)) for n in range(10)])[4].count(QUOTE) == 1
+
+
+def test_broken_pages_take_no_time():
+    for page in ("<a " * 300_000, "</b>" * 200_000, "<div>" * 50_000 + "</p>" * 50_000, "<!x" * 300_000, "<a b='" * 100_000, "<b>" * 50_000 + "<hr>" * 50_000):
+        begun = time.process_time()
+        s.main_text(s.parse(page), set())
+        assert time.process_time() - begun < 10, page[:10]

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 
 import pyarrow as pa
 import xxhash
@@ -23,7 +24,8 @@ LEAST_PAGES, LEAST_SHARE = 5, 0.02
 #: The share for running text, and the characters outside links that make a block running text.
 TEXT_SHARE, TEXT_CHARS = 0.5, 80
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>""", re.S)
+#: A quote opens a value only after an equals sign. What isn't closed reaches to the end, so no text is searched twice.
+TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*(?:"[^"]*"|'[^']*')|[^>])*+)(?:>|\Z)""", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 #: Elements without content, and elements whose content isn't markup.
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -32,19 +34,30 @@ INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins k
 ARTICLE = {"article", "main"}
 #: Elements that hold prose; short ones count as running text too in articles and among running text.
 PROSE = set("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol li dl dt dd table tbody thead tr td th caption figure figcaption".split())
+PARAGRAPH = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "li", "dd"}
 #: Elements, and names of a class, id or role, that mark what isn't the article.
 ASIDE = set("nav footer aside form button select dialog menu object svg canvas audio video".split())
+#: Names that a paragraph of the article may have too.
+MILD_WORDS = "banner|complementary|search|notice|share|social|related"
 ASIDE_WORDS = (
-    "ads?|advert|advertisement|sponsored|promo|nav|navigation|menu|breadcrumbs?|sidebar|footer|contentinfo|banner|"
-    "complementary|search|cookies?|consent|notice|popup|modal|newsletter|subscribe|share|social|related|comments?"
-)
-#: A name must match as a whole: "ad-slot" and "site-footer" do, "no-sidebar" and "tag-search" describe something else.
-ASIDE_NAME = re.compile(
-    rf"(?:(?:site|page|main|top|post|article)[-_]+)?(?:{ASIDE_WORDS})"
-    rf"(?:[-_]+(?:{ASIDE_WORDS}|slot|box|bar|block|area|unit|widget|form|list|items?|links?|buttons?|icons?|posts|articles|stories))*"
+    "ads?|advert|advertisement|sponsored|promo|nav|navigation|menu|breadcrumbs?|sidebar|footer|contentinfo|"
+    f"cookies?|consent|popup|modal|newsletter|subscribe|comments?|{MILD_WORDS}"
 )
 
 
+def whole_name(words: str) -> re.Pattern:
+    """A name must match as a whole: "ad-slot" and "site-footer" do, "no-sidebar" and "tag-search" describe something else."""
+    return re.compile(
+        rf"(?:(?:site|page|main|top|post|article|reader|user)[-_]+)?(?:{words})(?:[-_]+(?:{ASIDE_WORDS}|slot|box|bar|block|area|unit|"
+        "widget|form|list|items?|links?|buttons?|icons?|posts|articles|stories|section|container|wrapper|thread))*"
+    )
+
+
+ASIDE_NAME, MILD_NAME, COMMENT_NAME = whole_name(ASIDE_WORDS), whole_name(MILD_WORDS), whole_name("comments?")
+#: A header is the site's outside the article and part of the story inside it.
+HEADER_NAME = whole_name("header|masthead")
+
+
 class Element:
     __slots__ = ("tag", "names", "parts", "text", "linked", "in_article", "nested", "story")
 
@@ -61,7 +74,15 @@ class Element:
 def parse(page: str) -> Element:
     """The page as a tree. A new block ends an open paragraph; an end tag ends all that is open inside it."""
     root = Element("", "")
-    stack, at = [root], 0
+    # The open elements, the depths of those that aren't inline, and how many of each tag are open.
+    stack, blocks, open_tags, at = [root], [0], Counter(), 0
+
+    def close(depth: int) -> None:
+        open_tags.subtract(element.tag for element in stack[depth:])
+        del stack[depth:]
+        while blocks[-1] >= depth:
+            blocks.pop()
+
     while match := TAG.search(page, at):
         if match.start() > at:
             stack[-1].parts.append(page[at : match.start()])
@@ -70,26 +91,23 @@ def parse(page: str) -> Element:
             continue
         tag = match[2].lower()
         if match[1]:
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth].tag == tag:
-                    del stack[depth:]
-                    break
+            if open_tags[tag] > 0:
+                close(next(depth for depth in range(len(stack) - 1, 0, -1) if stack[depth].tag == tag))
             continue
         if tag not in INLINE:
             closes = {"p", tag} if tag in ("li", "p", "tr", "td", "th", "dt", "dd", "option") else {"p"}
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth].tag in closes:
-                    del stack[depth:]
-                    break
-                if stack[depth].tag not in INLINE:
-                    break
+            if stack[blocks[-1]].tag in closes:
+                close(blocks[-1])
         element = Element(tag, " ".join(n.strip("\"'") for n in NAMES.findall(match[3])).lower())
         stack[-1].parts.append(element)
         if tag in RAW:
             end = re.compile(rf"</{tag}\b[^>]*>", re.I).search(page, at)
             at = end.end() if end else len(page)
         elif tag not in VOID:
+            if tag not in INLINE:
+                blocks.append(len(stack))
             stack.append(element)
+            open_tags[tag] += 1
     if at < len(page):
         stack[-1].parts.append(page[at:])
     return root
@@ -142,23 +160,38 @@ def subtree_hashes(root: Element) -> list[tuple[int, Element]]:
     return found
 
 
-def page_subtrees(page: str) -> tuple[int, set[int]]:
-    """What tells a page from its copies, and the hashes of its subtrees.
+def page_subtrees(page: str) -> tuple[tuple[int, int], set[int]]:
+    """Two marks that near copies of a page share, and the hashes of its subtrees.
 
-    Pages with the same article are copies of each other, whatever else is on them.
+    The marks are its first and its longest paragraph of running text. One of them may be part of the template.
     """
     found = subtree_hashes(parse(page))
-    articles = [(block.text, value) for value, block in found if block.tag in ARTICLE and block.text >= TEXT_CHARS]
-    return max(articles)[1] if articles else xxhash.xxh64_intdigest(page) - 2**63, {value for value, _ in found}
+    prose = [(block.text, value) for value, block in found if value & 1 and block.tag in PARAGRAPH and block.text >= TEXT_CHARS]
+    whole = xxhash.xxh64_intdigest(page) - 2**63
+    return (prose[0][1], max(prose)[1]) if prose else (whole, whole), {value for value, _ in found}
+
 
+def is_aside(element: Element, in_article: bool, root: Element) -> bool:
+    """Whether an element isn't part of the article.
 
-def is_aside(element: Element, in_article: bool, story: int) -> bool:
-    """Whether an element isn't part of the article. Names say nothing about what holds the page's longest article."""
+    Names say nothing about what holds the page's longest article, unless it is a comment, and mild ones
+    nothing about a paragraph of running text. A form that holds the article is only a wrapper.
+    """
+    holds_story = root.story > 0 and element.story == root.story
+    if element.tag == "form":
+        return not (holds_story or 2 * element.text > root.text)
     if element.tag in ASIDE or element.tag == "head" or element.tag == "header" and not in_article:
         return True
-    if element.tag in ("html", "body") or element.tag in ARTICLE or story and element.story == story:
+    names = element.names.split()
+    if element.tag in ("html", "body", "main"):
+        return False
+    if any(map(COMMENT_NAME.fullmatch, names)):
+        return True
+    if element.tag in ARTICLE or holds_story:
         return False
-    return any(map(ASIDE_NAME.fullmatch, element.names.split()))
+    if element.tag in PARAGRAPH and element.text >= TEXT_CHARS and element.text > element.linked:
+        names = [name for name in names if not MILD_NAME.fullmatch(name)]
+    return any(map(ASIDE_NAME.fullmatch, names)) or not in_article and any(map(HEADER_NAME.fullmatch, names))
 
 
 def main_text(root: Element, templates: set[int]) -> str:
@@ -193,7 +226,7 @@ def main_text(root: Element, templates: set[int]) -> str:
                 end_block(block)
         elif part.tag == "br":
             texts[inside].append(" ")
-        elif id(part) not in gone and not is_aside(part, inside, root.story):
+        elif id(part) not in gone and not is_aside(part, inside, root):
             if part.tag not in INLINE:
                 end_block(block)
             tag = block if part.tag in INLINE else part.tag
@@ -211,20 +244,23 @@ def site_templates(pages: DataFrame, page_html: str, host: F.Column) -> DataFram
 
     def subtrees(stream):
         for batch in stream:
-            hosts, pages_, values = [], [], []
+            hosts, marks, firsts, values = [], [], [], []
             for name, page in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 own, found = page_subtrees(page or "")
                 found.add(0)
-                hosts += [name] * len(found)
-                pages_ += [own] * len(found)
-                values += found
-            kinds = pa.string(), pa.int64(), pa.int64()
-            columns = [pa.array(v, k) for v, k in zip((hosts, pages_, values), kinds, strict=True)]
-            yield pa.RecordBatch.from_arrays(columns, ["host", "page", "subtree"])
-
-    # Copies of a page count once. Subtree 0 stands for the page itself.
-    seen = pages.select(host, page_html).mapInArrow(subtrees, "host string, page bigint, subtree bigint").distinct()
-    counts = seen.groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_PAGES)
+                for first, mark in zip((True, False), own, strict=True):
+                    hosts += [name] * len(found)
+                    marks += [mark] * len(found)
+                    firsts += [first] * len(found)
+                    values += found
+            kinds = pa.string(), pa.int64(), pa.bool_(), pa.int64()
+            columns = [pa.array(v, k) for v, k in zip((hosts, marks, firsts, values), kinds, strict=True)]
+            yield pa.RecordBatch.from_arrays(columns, ["host", "mark", "first", "subtree"])
+
+    # Near copies count once. Subtree 0 stands for the page itself.
+    seen = pages.select(host, page_html).mapInArrow(subtrees, "host string, mark bigint, first boolean, subtree bigint").distinct()
+    counts = seen.groupBy("host", "subtree", "first").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_PAGES)
+    counts = counts.groupBy("host", "subtree").agg(F.max("n").alias("n"))
     counts = Stager(pages.sparkSession)(counts)
     totals = counts.where("subtree = 0").select("host", F.col("n").alias("pages"))
     share = F.when(F.col("subtree") % 2 == 0, LEAST_SHARE).otherwise(TEXT_SHARE)
