@@ -133,14 +133,20 @@ class LinkSample:
     link, which makes the weighted sum an unbiased estimate of the exact one.
     """
 
-    rate: float = 0.5
+    rate: float = 0.1
     replicates: int = 8
     seed: int = 17
     first_hop: int = 1
 
-    def keeps(self, hop: int) -> Column:
-        bucket = F.abs(F.xxhash64(F.lit(self.seed), F.col("replicate"), F.lit(hop), F.col("cur"), F.col("nxt")))
-        return (bucket % F.lit(1 << 30)) < F.lit(int(self.rate * (1 << 30)))
+    def thinned(self, step: DataFrame, hop: int) -> DataFrame:
+        """The links of a hop once for each ``replicate`` that keeps them, before any frontier is joined."""
+
+        def keeps(replicate: Column) -> Column:
+            bucket = F.xxhash64(F.lit(self.seed), replicate, F.lit(hop), F.col("cur"), F.col("nxt"))
+            return F.pmod(bucket, F.lit(1 << 30)) < F.lit(int(self.rate * (1 << 30)))
+
+        kept = F.filter(F.sequence(F.lit(0), F.lit(self.replicates - 1)), keeps)
+        return step.select("*", F.explode(kept).alias("replicate"))
 
 
 def dwpc_frontier(
@@ -183,7 +189,8 @@ def dwpc_frontier(
             F.col("src_key").alias("cur"), F.col("dst_key").alias("nxt"), _multiplicity(mode).alias("_m"),
             *[w.alias(f"_w{i}") for i, w in enumerate(_hop_weight(mode, ws))],
         )
-        joined = frontier.join(step, "cur")
+        sampled = sample is not None and hop >= sample.first_hop
+        joined = frontier.join(sample.thinned(step, hop), ["cur", "replicate"]) if sampled else frontier.join(step, "cur")
         lo, hi = pair_low("cur", "nxt"), pair_high("cur", "nxt")
         used = F.lit(0)
         for i in remembered:
@@ -197,8 +204,8 @@ def dwpc_frontier(
         if hop in recurring:
             new_memory = [lo.alias(f"_lo{hop}"), hi.alias(f"_hi{hop}")]
         moved = joined.withColumn("_f", factor).where(F.col("_f") > 0)
-        if sample is not None and hop >= sample.first_hop:
-            moved = moved.where(sample.keeps(hop)).withColumn("_f", F.col("_f") / F.lit(float(sample.rate)))
+        if sampled:
+            moved = moved.withColumn("_f", F.col("_f") / F.lit(float(sample.rate)))
         moved = moved.select(
             "source",
             *extra_keys,

@@ -23,6 +23,8 @@ from weft.metapath import Metapath
 from weft.session import new_folder, new_path, write_table
 from weft.sources.tables import TableFolder
 
+#: Links of a stored file, unless it is the last of its type.
+LEAST_FILE_ROWS = 10_000
 ANCHOR_KIND = "Compound"
 ANCHOR_NAMES = ("Valtorazine",)
 
@@ -58,7 +60,9 @@ class StoredGraph:
                 # The collapsed arcs are written before their degrees are joined on: one aggregation, not three.
                 arcs = write_table(collapsed_arcs(self._edges_of(missing)), new_path(self.folder, "arcs"))
                 links, path = annotate_links(arcs, self.vertices), new_path(f"{self.folder}/links", "built=links")
-                links.hint("rebalance", "rel").write.partitionBy("rel").parquet(path)
+                # Small types are spread over several files too, so that a hop is scanned by several tasks.
+                file_rows = max(LEAST_FILE_ROWS, arcs.count() // (4 * arcs.sparkSession.sparkContext.defaultParallelism))
+                links.hint("rebalance", "rel").write.partitionBy("rel").option("maxRecordsPerFile", file_rows).parquet(path)
                 self._schema = links.schema
                 self._built |= dict.fromkeys(missing, path)
             paths = sorted({self._built[r] for r in wanted})

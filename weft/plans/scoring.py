@@ -49,12 +49,13 @@ def score_metapaths(
     w: float = DEFAULT_W,
     names: Sequence[str] | None = ANCHOR_NAMES,
     stage: Stager | None = None,
+    sources: DataFrame | None = None,
 ) -> DataFrame:
     """Union of the scores of several metapaths, tagged by metapath id, as one plan.
 
     One plan lets Spark reuse the shuffled link tables that several metapaths share (all that
     start with a CbG hop, for instance). Metapaths with different first kinds get anchors of their
-    own kind. ``stage`` writes every frontier and cuts the plan into one job per hop instead.
+    own kind; with ``sources`` (column ``key``), only these are scored. ``stage`` writes every frontier and cuts the plan into one job per hop instead.
     """
     anchors: dict[str, DataFrame] = {}
     parts = []
@@ -62,6 +63,8 @@ def score_metapaths(
     for mid, mp in metapaths.items():
         if mp.kinds[0] not in anchors:
             anchors[mp.kinds[0]] = _anchors(spark, g, names, stage, mp.kinds[0])
+            if sources is not None:
+                anchors[mp.kinds[0]] = anchors[mp.kinds[0]].join(sources, "key", "left_semi")
         scores = dwpc_op(links, anchors[mp.kinds[0]], mp, w, mode, stage)
         parts.append(scores.select(F.lit(mid).alias("metapath"), *SCORE_COLUMNS))
     if not parts:
