@@ -21,6 +21,8 @@ from weft.llm.learning_rows import bounded_sample
 BUCKETS = 2**15
 #: Labelled documents to learn from, at most.
 SAMPLE_DOCUMENTS = 40_000
+#: Tasks that count the n-grams of these documents; each sends up to one row per language and bucket.
+COUNTING_TASKS = 16
 SLICE_BYTES = 500_000
 UNKNOWN = "und"
 
@@ -102,7 +104,8 @@ def fit(labelled: DataFrame, lang: str = "lang", text: str = "text", doc_id: str
                 [pa.array([name] * len(at), pa.string()), pa.array(at), pa.array(held[at])], ["lang", "bucket", "n"]
             )
 
-    few = rows.select(F.col(lang).cast("string").alias("lang"), F.col(text).cast("string").alias("text")).coalesce(16)
+    few = rows.select(F.col(lang).cast("string").alias("lang"), F.col(text).cast("string").alias("text"))
+    few = few.repartition(COUNTING_TASKS)  # the sample only: all tasks scan the table
     parts = few.mapInArrow(count, "lang string, bucket long, n long")
     table = parts.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(table["lang"].unique())
