@@ -43,3 +43,38 @@ def test_every_document_meets_its_next(spark):
     assert all(0 <= r.near_edited <= 1 and 0 <= r.near_next <= 1 for r in got)
     assert p.compare_with_edits(docs.limit(1)).count() == 1
     assert p.compare_with_edits(docs.limit(0)).count() == 0
+
+
+def plain_fingerprint(text: bytes) -> str:
+    """The fingerprint by its definition, one byte after the other."""
+    whole = lambda part: sum((c + 1) * pow(p.BASE, i, 2**64) for i, c in enumerate(part)) % 2**64
+    marks = []
+    for i in range(len(text)):
+        own = whole(text[max(0, i + 1 - p.WINDOW) : i + 1])
+        marks.append((own ^ own >> 31) >> 8 & 0xFFFFFFFF)
+    size = p.LEAST_BLOCK
+    while size * p.SIGNATURE < len(text):
+        size *= 2
+    while size > p.LEAST_BLOCK and sum(m % size == size - 1 for m in marks) < p.SIGNATURE // 2:
+        size //= 2
+    signatures = []
+    for block in (size, 2 * size):
+        signature, start = "", 0
+        for end in range(1, len(text) + 1):
+            if end == len(text) or marks[end - 1] % block == block - 1:
+                own = whole(text[start:end])
+                own = (own ^ own >> 32) * 0x9E3779B97F4A7C15 % 2**64
+                signature, start = signature + chr(p.SYMBOLS[own >> 58]), end
+        signatures.append(signature)
+    return f"{size}:{signatures[0]}:{signatures[1]}"
+
+
+def test_fingerprint_equals_plain_definition(monkeypatch):
+    monkeypatch.setattr(p, "STRETCH", 50)
+    p._powers.cache_clear()
+    rng = random.Random(4)
+    for n in [*range(12), 49, 50, 51, 99, 100, 101, 700, 1500]:
+        for letters in (b"ab", b"a", bytes(range(256))):
+            text = bytes(rng.choices(letters, k=n))
+            assert p.fingerprint(text) == plain_fingerprint(text), (n, letters[:2])
+    p._powers.cache_clear()

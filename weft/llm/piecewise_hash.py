@@ -20,29 +20,48 @@ WINDOW, LEAST_BLOCK, SIGNATURE = 7, 3, 64
 #: Signatures without a common run of this length are taken as unrelated.
 COMMON_RUN = 4
 SYMBOLS = np.frombuffer((string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/").encode(), np.uint8)
-TABLE_STEP = 2**16
+#: Bytes hashed at a time, and the odd number whose powers weigh them.
+STRETCH, BASE = 2**16, 0xD6E8FEB86659FD93
 
 
-@functools.lru_cache(maxsize=4)
-def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
-    base = 0xD6E8FEB86659FD93
-    up, down = (np.full(length, b, np.uint64) for b in (base, pow(base, -1, 2**64)))
+@functools.lru_cache(maxsize=1)
+def _powers() -> tuple[np.ndarray, np.ndarray]:
+    """Powers of an odd number modulo 2^64 and of its inverse, for one stretch of text."""
+    up, down = (np.full(STRETCH + WINDOW + 1, b, np.uint64) for b in (BASE, pow(BASE, -1, 2**64)))
     up[0] = down[0] = 1
     return np.multiply.accumulate(up), np.multiply.accumulate(down)
 
 
+def _sums(data: np.ndarray) -> np.ndarray:
+    """Hashes of all beginnings of one stretch; the difference of two, scaled, is the hash of what lies between."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data + np.uint64(1)) * _powers()[0][: len(data)], out=sums[1:])
+    return sums
+
+
+def rolling_hashes(data: np.ndarray) -> np.ndarray:
+    """A 32-bit hash of the last ``WINDOW`` bytes (fewer at the start) at every byte."""
+    rolling, down = np.empty(len(data), np.uint32), _powers()[1]
+    for start in range(0, len(data), STRETCH):
+        begin = max(0, start - WINDOW + 1)
+        sums = _sums(data[begin : start + STRETCH])
+        end = np.arange(start - begin + 1, len(sums))
+        first = np.maximum(end - WINDOW, 0)
+        mixed = (sums[end] - sums[first]) * down[first]
+        rolling[start : start + STRETCH] = (mixed ^ mixed >> np.uint64(31)) >> np.uint64(8)
+    return rolling
+
+
 def fingerprint(text: bytes) -> str:
-    """``block size:signature:signature for twice the size``; equal texts have equal fingerprints."""
+    """``block size:signature:signature for twice the size``; equal texts have equal fingerprints.
+
+    Long texts are hashed in stretches, so that little more than four bytes per byte of text are held.
+    """
     data = np.frombuffer(text, np.uint8)
     n = len(data)
     if not n:
         return f"{LEAST_BLOCK}::"
-    up, down = _powers(-(-(n + 1) // TABLE_STEP) * TABLE_STEP)
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum((data + np.uint64(1)) * up[:n], out=sums[1:])
-    first = np.maximum(np.arange(1, n + 1) - WINDOW, 0)
-    rolling = (sums[1:] - sums[first]) * down[first]
-    rolling = ((rolling ^ rolling >> np.uint64(31)) >> np.uint64(8)).astype(np.uint32)
+    rolling = rolling_hashes(data)
     size = LEAST_BLOCK
     while size * SIGNATURE < n:
         size *= 2
@@ -51,14 +70,31 @@ def fingerprint(text: bytes) -> str:
         if size == LEAST_BLOCK or len(ends) >= SIGNATURE // 2:
             break
         size //= 2
-    double = ends[rolling[ends - 1] % np.uint32(2 * size) == 2 * size - 1]
-    return f"{size}:{_signature(sums, down, ends, n)}:{_signature(sums, down, double, n)}"
-
-
-def _signature(sums: np.ndarray, down: np.ndarray, ends: np.ndarray, n: int) -> str:
-    """One character per piece; the last piece ends with the text."""
-    edges = np.concatenate([[0], ends[ends < n], [n]])
-    pieces = (sums[edges[1:]] - sums[edges[:-1]]) * down[edges[:-1]]
+    double = rolling[ends - 1] % np.uint32(2 * size) == 2 * size - 1
+    inner = ends < n
+    edges = np.concatenate([[0], ends[inner], [n]])
+    sums, down = _at_edges(data, edges)
+    kept = np.concatenate([[True], double[inner], [True]])
+    return f"{size}:{_signature(sums, down)}:{_signature(sums[kept], down[kept])}"
+
+
+def _at_edges(data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of the text before each edge, and what scales it back; the edges ascend from 0."""
+    sums, scale = np.zeros(len(edges), np.uint64), np.ones(len(edges), np.uint64)
+    before = np.uint64(0)
+    for start in range(0, len(data), STRETCH):
+        own = _sums(data[start : start + STRETCH])
+        up, down = (np.full(1, pow(BASE, power, 2**64), np.uint64) for power in (start, -start))
+        a, b = np.searchsorted(edges, [start, start + len(own) - 1], side="right")
+        at = edges[a:b] - start
+        sums[a:b], scale[a:b] = own[at] * up + before, _powers()[1][at] * down
+        before = (own[-1:] * up + before)[0]
+    return sums, scale
+
+
+def _signature(sums: np.ndarray, scale: np.ndarray) -> str:
+    """One character per piece between two edges; the last piece ends with the text."""
+    pieces = (sums[1:] - sums[:-1]) * scale[:-1]
     pieces ^= pieces >> np.uint64(32)
     return SYMBOLS[(pieces * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(58)).astype(np.int64)].tobytes().decode()
 
@@ -135,7 +171,7 @@ def compare_with_edits(docs: DataFrame, text: str = "text", doc_id: str = "doc_i
     first = rows.orderBy(F.asc_nulls_first("id"), "text").limit(1).select("id", "text", F.lit(last).alias("part"), F.lit(1).alias("next"))
     both = placed.select("id", "text", F.col("range.own").alias("part"), F.lit(0).alias("next"))
     borrowed = placed.where("range.also is not null").select("id", "text", F.col("range.also").alias("part"), F.lit(1).alias("next"))
-    dealt = both.unionByName(borrowed).unionByName(first).repartition("part")
+    dealt = both.unionByName(borrowed).unionByName(first).repartitionById(last + 1, "part")
     dealt = dealt.sortWithinPartitions("part", "next", F.asc_nulls_first("id"), "text")
 
     schema = pa.schema(
