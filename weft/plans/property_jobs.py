@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weft.operators.graph import symmetrize, typed_degrees
+from weft.operators.clean import normalize_rel_types
+from weft.operators.graph import Graph, symmetrize, typed_degrees
+from weft.operators.node_matching import match_nodes, profiles
 from weft.operators.paths import dwpc_from_paths as dwpc_from_paths_op
 from weft.operators.paths import path_degree_product as pdp_op
 from weft.operators.paths import path_degrees as path_degrees_op
 from weft.operators.profiles import label_counts
-from weft.session import new_folder, write_table
+from weft.plans.context import file_graph, property_graph
+from weft.session import Stager, new_folder, write_table
 from weft.sources.property_graph import from_property_tables as from_property_tables_op
 from weft.sources.property_graph import path_rows as path_rows_op
 from weft.sources.property_graph import paths_from_rows as paths_from_rows_op
@@ -167,3 +170,16 @@ def matched_path_check(spark: SparkSession, tables: str) -> DataFrame:
         "metapath", F.get("node_ids", 0).alias("n0"), F.col("hops").cast("int").alias("hops"),
         problem.isNull().alias("ok"), problem.alias("problem"),
     )
+
+
+def match_file_to_database(spark: SparkSession, tables: str, kinds: tuple[str, ...] = ("Compound", "Disease")) -> DataFrame:
+    """The database node that each compound and disease of the file graph is, found by name and surroundings.
+
+    Scores of both sources can be compared through these pairs, although their keys differ.
+    """
+    folder = TableFolder(spark, tables)
+    exported = property_graph(folder.db_nodes, folder.db_rels)
+    exported = Graph(exported.vertices, normalize_rel_types(exported.edges, folder.vocabulary, "short"))
+    stage = Stager(spark)
+    found = match_nodes(stage(profiles(file_graph(spark, tables), kinds)), stage(profiles(exported, kinds)), stage)
+    return found.select(F.col("left").alias("key"), F.col("right").alias("id"), "kind", "similarity")
