@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.compare import data_dir
 from weft import Graph, Metapath
 from weft.operators.graph import anchor_nodes, symmetrize, typed_degrees
-from weft.operators.traverse import dwpc, dwpc_frontier, link_table
+from weft.operators.traverse import dwpc, dwpc_frontier, link_table, meeting_hops, pair_dwpc
 from weft.plans import scoring
 from weft.plans.context import file_graph, stored_graph
 
@@ -181,3 +181,29 @@ def test_staged_frontiers_give_the_same_scores(spark):
     staged = {(r["source"], r["target"]): (r["path_count"], round(r["dwpc"], 9))
               for r in dwpc(g.links(mp.rels), g.anchors(), mp, stage=Stager(spark)).collect()}
     assert lazy == staged and lazy
+
+
+@pytest.mark.parametrize("mode", ["walk", "trail"])
+def test_scores_of_given_pairs_match_brute_force(spark, mode):
+    nodes, edges = random_graph(4)
+    links = link_table(Graph.from_rows(spark.createDataFrame(nodes, "key string, name string, kind string"),
+                                       spark.createDataFrame(edges, "src_key string, rel string, dst_key string"))).cache()
+    metapaths = [Metapath.parse(elements) for elements in PATTERNS]
+    meet = meeting_hops(links, metapaths, mode)
+    assert [meet[mp] > 0 for mp in metapaths] == [True, mode == "walk", True, True]
+    for mp in metapaths:
+        ends = [[k for k, _, kind in nodes if kind == end] for end in (mp.kinds[0], mp.kinds[-1])]
+        pairs = [(a, b) for a in ends[0][1:] for b in ends[1][:-1]]
+        expected = {k: v for k, v in brute_force(nodes, edges, mp.elements, mode, 0.4).items() if k in pairs}
+        for hops in {meet[mp], 1 if meet[mp] else 0}:
+            found = pair_dwpc(links, spark.createDataFrame(pairs, "source string, target string"), mp, hops, 0.4, mode)
+            assert {(r[0], r[1]): (r[2], round(r[3], 9)) for r in found.collect()} == expected
+
+
+def test_halves_meet_where_no_hub_is_expanded(spark):
+    """Made-up graph: many compounds share one gene, so the paths over it must meet there."""
+    nodes = [("g", "G", "Gene"), ("d", "D", "Disease")] + [(f"c{i}", "C", "Compound") for i in range(30)]
+    edges = [(f"c{i}", "CbG", "g") for i in range(30)] + [("c1", "CtD", "d"), ("c2", "CtD", "d")]
+    links = link_table(Graph.from_rows(spark.createDataFrame(nodes, "key string, name string, kind string"),
+                                       spark.createDataFrame(edges, "src_key string, rel string, dst_key string")))
+    assert list(meeting_hops(links, [Metapath.parse(PATTERNS[0])]).values()) == [1]
