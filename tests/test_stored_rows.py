@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.compare import data_dir
 from tests.graphs import GOLDEN_EDGES, GOLDEN_NODES, GOLDEN_SCORES
 from weft.__main__ import main
+from weft.operators.graph import build_vertices
 from weft.operators.traverse import repeated
 from weft.plans.context import store_rows
 from weft.plans.explore_jobs import score_explanation
@@ -79,3 +80,14 @@ def test_explained_shares_sum_to_one(spark):
     for routes in pairs.values():
         assert sorted(r["rank"] for r in routes) == list(range(1, len(routes) + 1))
         assert len(routes) == 10 or sum(r["share"] for r in routes) == pytest.approx(1)
+
+
+def test_endpoints_are_aggregated_before_they_meet_the_nodes(spark):
+    nodes = spark.createDataFrame([("a", "A", "Gene")], "key string, name string, kind string")
+    edges = spark.createDataFrame([("a", "GiG", "b")] * 3, "src_key string, rel string, dst_key string")
+    vertices = build_vertices(nodes, edges)
+    assert sorted((r["key"], r["placeholder"]) for r in vertices.collect()) == [("a", False), ("b", True)]
+    plan = vertices._jdf.queryExecution().optimizedPlan().toString()
+    # The plan is printed from the top: the edge rows are grouped below the join, right above their generator.
+    join = plan.index("Join Left")
+    assert "Aggregate" in plan[join : plan.index("Generate explode", join)]
