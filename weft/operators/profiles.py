@@ -67,7 +67,9 @@ def dangling_endpoints(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     used = edges.select(F.explode(F.array_distinct(F.array("src_key", "dst_key"))).alias("key")).groupBy("key").agg(
         F.count(F.lit(1)).alias("rows")
     )
-    return used.join(nodes.select("key").distinct(), "key", "left_anti")
+    # An anti join would be moved below the aggregation and so sort all edge rows.
+    known = nodes.select("key").distinct().withColumn("known", F.lit(True))
+    return used.join(known, "key", "left").where(F.col("known").isNull()).select("key", "rows")
 
 
 def duplicate_node_keys(nodes: DataFrame) -> DataFrame:
