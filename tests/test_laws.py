@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from tests.compare import data_dir
 from weft import Graph, Metapath
 from weft.operators.graph import anchor_nodes, symmetrize, typed_degrees
-from weft.operators.traverse import dwpc, dwpc_frontier, link_table, meeting_hops, pair_dwpc
+from weft.operators.traverse import dwpc, dwpc_frontier, link_table, meeting_hops, met_dwpc, pair_dwpc
 from weft.plans import scoring
-from weft.plans.context import file_graph, stored_graph
+from weft.plans.context import file_graph, store_graph, stored_graph
+from weft.session import new_folder
 
 KINDS = {"c": "Compound", "g": "Gene", "d": "Disease"}
 TYPES = [("CbG", "c", "g"), ("CtD", "c", "d"), ("CrC", "c", "c"), ("DaG", "d", "g"), ("DrD", "d", "d")]
@@ -207,3 +208,36 @@ def test_halves_meet_where_no_hub_is_expanded(spark):
     links = link_table(Graph.from_rows(spark.createDataFrame(nodes, "key string, name string, kind string"),
                                        spark.createDataFrame(edges, "src_key string, rel string, dst_key string")))
     assert list(meeting_hops(links, [Metapath.parse(PATTERNS[0])]).values()) == [1]
+
+
+@pytest.mark.parametrize("mode", ["walk", "trail"])
+def test_scores_met_from_both_ends_match_brute_force(spark, mode):
+    nodes, edges = random_graph(6)
+    links = link_table(Graph.from_rows(spark.createDataFrame(nodes, "key string, name string, kind string"),
+                                       spark.createDataFrame(edges, "src_key string, rel string, dst_key string"))).cache()
+    starts = ["c1", "c2"]
+    anchors = spark.createDataFrame([(a,) for a in starts], "key string")
+    metapaths = [Metapath.parse(elements) for elements in PATTERNS]
+    for mp, hops in meeting_hops(links, metapaths, mode, 0.5).items():
+        if hops:
+            found = met_dwpc(links, anchors, mp, hops, lambda df: df, 0.4, mode)
+            expected = {k: v for k, v in brute_force(nodes, edges, mp.elements, mode, 0.4).items() if k[0] in starts}
+            assert {(r[0], r[1]): (r[2], round(r[3], 9)) for r in found.collect()} == expected
+
+
+def test_anchors_do_not_expand_a_hub(spark):
+    """Made-up graph: 20 anchors share a gene with 180 other compounds, of which one treats the disease."""
+    nodes = [("g", "G", "Gene"), ("d", "D", "Disease")] + [(f"c{i}", "A" if i < 20 else "C", "Compound") for i in range(200)]
+    edges = [(f"c{i}", "CbG", "g") for i in range(200)] + [("c99", "CtD", "d")]
+    graph = Graph.from_rows(spark.createDataFrame(nodes, "key string, name string, kind string"),
+                            spark.createDataFrame(edges, "src_key string, rel string, dst_key string"))
+    written = []
+
+    def stage(df):
+        written.append(df.count())
+        return df
+
+    stored = store_graph(graph, new_folder(spark, "hub"))
+    scores = scoring.score_metapaths(spark, stored, {"m": Metapath.parse(PATTERNS[0])}, "trail", names=["A"], stage=stage)
+    assert sorted((r["source"], r["path_count"]) for r in scores.collect()) == sorted((f"c{i}", 1) for i in range(20))
+    assert max(written) <= 40

@@ -19,7 +19,7 @@ from weft.operators.disjoint import disjoint_dwpc
 from weft.operators.metapaths import valid_metapaths, validate_catalog
 from weft.operators.topk import top_k_per_group
 from weft.operators.traverse import dwpc as dwpc_op
-from weft.operators.traverse import LinkSample, dwpc_frontier, meeting_hops, pair_dwpc
+from weft.operators.traverse import LinkSample, dwpc_frontier, meeting_hops, met_dwpc, pair_dwpc
 from weft.plans.context import (
     ANCHOR_KIND,
     ANCHOR_NAMES,
@@ -36,11 +36,6 @@ SCORE_COLUMNS = ("source", "target", "path_count", "dwpc")
 SWEEP_WS = (0.0, 0.2, 0.4, 0.6, 1.0)
 
 
-def _anchors(spark: SparkSession, g: StoredGraph, names, stage: Stager | None, kind: str = ANCHOR_KIND) -> DataFrame:
-    anchors = g.anchors(kind, names).select("key")
-    return stage(anchors) if stage is not None else anchors
-
-
 def score_metapaths(
     spark: SparkSession,
     g: StoredGraph,
@@ -52,18 +47,29 @@ def score_metapaths(
 ) -> DataFrame:
     """Union of the scores of several metapaths, tagged by metapath id, as one plan.
 
-    One plan lets Spark reuse the shuffled link tables that several metapaths share (all that
-    start with a CbG hop, for instance). Metapaths with different first kinds get anchors of their
-    own kind. ``stage`` writes every frontier and cuts the plan into one job per hop instead.
+    Paths are followed from the anchors and from the targets, and met where both sides stay small; see
+    ``met_dwpc``. Metapaths with the same first hops share the sums of the anchors. Metapaths with different first
+    kinds get anchors of their own kind. ``stage`` writes the anchors and their sums. If all vertices of a kind are
+    anchors (``names=None``), paths are followed from them alone.
     """
-    anchors: dict[str, DataFrame] = {}
     parts = []
+    stage = stage or Stager(spark)
     links = g.links(rel for mp in metapaths.values() for rel in mp.rels) if metapaths else None
-    for mid, mp in metapaths.items():
-        if mp.kinds[0] not in anchors:
-            anchors[mp.kinds[0]] = _anchors(spark, g, names, stage, mp.kinds[0])
-        scores = dwpc_op(links, anchors[mp.kinds[0]], mp, w, mode, stage)
-        parts.append(scores.select(F.lit(mid).alias("metapath"), *SCORE_COLUMNS))
+    for kind in sorted({mp.kinds[0] for mp in metapaths.values()}):
+        anchors, halves = stage(g.anchors(kind, names).select("key")), {}
+        own = {mid: mp for mid, mp in metapaths.items() if mp.kinds[0] == kind}
+        meet = {}
+        if names is not None:
+            share = anchors.count() / max(g.vertices.where(F.col("kind") == kind).count(), 1)
+            meet = meeting_hops(links, [mp for mp in own.values() if mp.hops > 1], mode, share)
+        for mid, mp in own.items():
+            if meet.get(mp):
+                # Parts dealt to equally many tasks would share them, and one task would hold the sums of all metapaths.
+                tasks = 4 * spark.sparkContext.defaultParallelism + len(parts)
+                scores = met_dwpc(links, anchors, mp, meet[mp], stage, w, mode, halves, tasks)
+            else:
+                scores = dwpc_op(links, anchors, mp, w, mode)
+            parts.append(scores.select(F.lit(mid).alias("metapath"), *SCORE_COLUMNS))
     if not parts:
         return spark.createDataFrame([], "metapath string, source string, target string, path_count bigint, dwpc double")
     out = parts[0]
@@ -87,8 +93,7 @@ def score_pairs(spark: SparkSession, g: StoredGraph, metapaths: dict[str, Metapa
 def score_one(spark: SparkSession, tables: str, metapath: Metapath, mode: str = "trail", w: float = DEFAULT_W,
               names: Sequence[str] | None = ANCHOR_NAMES, stage: Stager | None = None) -> DataFrame:
     """Scores of one metapath from the anchors: source, target, path_count, dwpc."""
-    g = stored_graph(spark, tables)
-    return dwpc_op(g.links(metapath.rels), _anchors(spark, g, names, stage, metapath.kinds[0]), metapath, w, mode, stage)
+    return score_metapaths(spark, stored_graph(spark, tables), {"": metapath}, mode, w, names, stage).select(*SCORE_COLUMNS)
 
 
 def _standard(mid: str) -> Metapath:
@@ -295,7 +300,7 @@ def dwpc_w_sweep(spark: SparkSession, tables: str, metapath: str = "CbGaD", ws:
     """One traversal that carries a score per damping exponent, unpivoted to one row per w."""
     g = stored_graph(spark, tables)
     mp = _standard(metapath) if metapath in STANDARD_METAPATHS else resolve_metapath(spark, tables, metapath)
-    out = dwpc_frontier(g.links(mp.rels), _anchors(spark, g, ANCHOR_NAMES, None, mp.kinds[0]), mp, "trail", tuple(ws))
+    out = dwpc_frontier(g.links(mp.rels), g.anchors(mp.kinds[0], ANCHOR_NAMES).select("key"), mp, "trail", tuple(ws))
     per_w = F.array(*[F.struct(F.lit(float(w)).alias("w"), F.col(f"dwpc_{i}").alias("dwpc")) for i, w in enumerate(ws)])
     return out.select("source", "target", "path_count", F.inline(per_w)).select(
         "w", "source", "target", "path_count", "dwpc"
