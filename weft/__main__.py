@@ -81,7 +81,7 @@ def _score_files(command: str, argv: list[str]) -> int:
     parser.add_argument("--mode", choices=MODES, default="trail" if tables else "walk", help="whether a path may reuse an edge")
     parser.add_argument("--vocabulary", help="Parquet table of long and short type names")
     if not tables:
-        parser.add_argument("--split-files", action="store_true", help="read large files by several tasks; no value may hold a line break")
+        parser.add_argument("--split-files", action="store_true", help="don't look for line breaks inside values first; no value may hold one")
     parser.add_argument("--format", default="parquet", choices=("parquet", "csv", "json"))
     args = parser.parse_args(argv)
     metapaths = {mid: elements.split(" ") for mid, _, elements in (m.partition("=") for m in args.metapath)}
@@ -90,7 +90,7 @@ def _score_files(command: str, argv: list[str]) -> int:
     if tables:
         scores = score_property_tables(spark, args.nodes, args.edges, args.name, metapaths, args.w, vocabulary, args.mode)
     else:
-        scores = score_csv_files(spark, args.nodes, args.edges, args.name, metapaths, args.w, vocabulary, not args.split_files, args.mode)
+        scores = score_csv_files(spark, args.nodes, args.edges, args.name, metapaths, args.w, vocabulary, False if args.split_files else None, args.mode)
     _write(scores, args.out, args.format)
     return 0
 
