@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tests.compare import data_dir
 from tests.graphs import GOLDEN_EDGES, GOLDEN_NODES, GOLDEN_SCORES
 from weft.__main__ import main
-from weft.operators.graph import build_vertices
+from weft.operators.graph import build_vertices, with_endpoint_kinds
+from weft.operators.profiles import metaedge_summary
 from weft.operators.traverse import repeated
 from weft.plans.context import store_rows
 from weft.plans.explore_jobs import score_explanation
@@ -91,3 +92,17 @@ def test_endpoints_are_aggregated_before_they_meet_the_nodes(spark):
     # The plan is printed from the top: the edge rows are grouped below the join, right above their generator.
     join = plan.index("Join Left")
     assert "Aggregate" in plan[join : plan.index("Generate explode", join)]
+
+
+def test_kinds_are_looked_up_without_sorting_edge_rows(spark):
+    nodes = spark.createDataFrame([("a", "Gene"), ("b", "Disease")], "key string, kind string")
+    rows = [("a", "DaG", "b"), ("b", "DaG", "a"), ("a", "DaG", "b"), ("a", "GiG", "a")]
+    edges = spark.createDataFrame(rows, "src_key string, rel string, dst_key string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        assert "SortMergeJoin" not in with_endpoint_kinds(edges, nodes)._jdf.queryExecution().executedPlan().toString()
+        got = sorted(tuple(r) for r in metaedge_summary(edges, nodes).collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert got == [("DaG", 3, 1, 2, 0, ["Disease>Gene", "Gene>Disease"]), ("GiG", 1, 1, 0, 1, ["Gene>Gene"])]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weft.functions import pair_high, pair_low, utc_day
-from weft.operators.graph import typed_degrees
+from weft.operators.graph import typed_degrees, with_end_kind
 from weft.operators.topk import top_k_per_group
 from weft.vocabulary import KNOWN_KINDS
 
@@ -26,18 +26,25 @@ def _unordered(edges: DataFrame) -> DataFrame:
     return edges.withColumn("key_a", pair_low("src_key", "dst_key")).withColumn("key_b", pair_high("src_key", "dst_key"))
 
 
-def metaedge_summary(edges_with_kinds: DataFrame) -> DataFrame:
-    """Per type: rows, distinct unordered pairs, extra rows, self-loops and observed kind pairs."""
-    pairs = _unordered(edges_with_kinds).groupBy("rel", "key_a", "key_b").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum((F.col("src_key") == F.col("dst_key")).cast("long")).alias("loops"),
+def metaedge_summary(edges: DataFrame, vertices: DataFrame) -> DataFrame:
+    """Per type: rows, distinct unordered pairs, extra rows, self-loops and observed kind pairs.
+
+    Rows are counted before any kind is known. Most pairs occur in one place only, so they are dealt out before they are
+    counted: counting them as they are read would fill each reading task with all its pairs. Kinds are looked up
+    for one end, and what is left is one row per type, that kind and other end, so a hub's rows never meet in
+    the second lookup.
+    """
+    dealt = _unordered(edges).select("rel", "key_a", "key_b").repartition("rel", "key_a", "key_b")
+    pairs = dealt.groupBy("rel", "key_a", "key_b").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum((F.col("key_a") == F.col("key_b")).cast("long")).alias("loops"),
     )
     per_rel = pairs.groupBy("rel").agg(
         F.sum("rows").alias("edge_rows"), F.count(F.lit(1)).alias("distinct_pairs"), F.sum("loops").alias("self_loops")
     )
+    ends = with_end_kind(edges.select("src_key", "rel", "dst_key"), vertices, "src").select("rel", "src_kind", "dst_key").distinct()
     kind_pair = F.concat_ws(">", F.col("src_kind"), F.col("dst_kind"))
     kinds = (
-        edges_with_kinds.groupBy("rel", kind_pair.alias("kp")).agg(F.count(F.lit(1)).alias("_n"))
+        with_end_kind(ends, vertices, "dst").select("rel", kind_pair.alias("kp")).distinct()
         .groupBy("rel").agg(F.sort_array(F.collect_list("kp")).alias("kind_pairs"))
     )
     return per_rel.join(kinds, "rel").select(

@@ -30,7 +30,8 @@ def node_kind_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 def metaedge_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Per edge type: rows, distinct pairs, repeats, self-loops and endpoint kinds seen."""
-    return P.metaedge_summary(_edges_with_kinds(spark, tables))
+    g = file_graph(spark, tables)
+    return P.metaedge_summary(g.edges, g.vertices)
 
 
 def kind_mismatch_edges(spark: SparkSession, tables: str) -> DataFrame:
