@@ -18,6 +18,7 @@ from weft.plans import network_jobs as N
 from weft.plans.change_jobs import dwpc_delta
 from weft.plans.file_scores import score_property_tables
 from weft.plans.scoring import pushdown_variant_dwpc, trail_batch
+from weft.sources.tables import TableFolder
 from weft.vocabulary import STANDARD_METAPATHS
 
 TYPES = {"INTERACTS_GiG": ("Gene", "Gene"), "BINDS_CbG": ("Compound", "Gene"), "ASSOCIATES_DaG": ("Disease", "Gene"), "TREATS_CtD": ("Compound", "Disease")}
@@ -93,6 +94,15 @@ def test_walk_solves_the_linear_system(spark, network):
     assert N.walk_with_restart(spark, folder, names=["nobody"]).collect() == []
 
 
+def test_steps_from_a_node_are_in_one_partition(spark, network):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    try:
+        places = N.transitions(TableFolder(spark, network[0])).select("src", F.spark_partition_id().alias("place")).distinct().collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len({r["place"] for r in places}) > 1 and len({r["src"] for r in places}) == len(places)
+
+
 def test_treatment_prior_keeps_the_totals(spark, network):
     rows = N.treatment_prior(spark, network[0]).collect()
     treated = sum(r["treatments"] for r in rows)
